@@ -315,3 +315,291 @@ def profile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     return gaps(t.listed_securities, t.vendor_profiles)
+
+
+# -------------------------------------------------------------- prices ---
+
+def bar_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per symbol and day, the latest ingested version."""
+    from fundlens.operators.prices import bar_dedup as dedup
+
+    return dedup(Tables(spark, data_dir).daily_bars)
+
+
+def aligned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted closes on the exchange calendar, forward-filled."""
+    from fundlens.operators.prices import aligned_prices as aligned
+
+    return aligned(Tables(spark, data_dir).daily_bars)
+
+
+def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily log returns on the aligned calendar."""
+    from fundlens.operators.prices import aligned_prices as aligned, log_returns as returns
+
+    return returns(aligned(Tables(spark, data_dir).daily_bars))
+
+
+def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defects of each symbol's landed bars."""
+    from fundlens.operators.prices import bar_quality_report as quality
+
+    return quality(Tables(spark, data_dir).daily_bars)
+
+
+def _watch(spark: SparkSession, data_dir: str):
+    from fundlens.operators.portfolio import watchlist
+    from fundlens.session import materialize
+
+    report = _consensus(spark, data_dir).report
+    return materialize(watchlist(report, Tables(spark, data_dir).daily_bars), "watchlist")
+
+
+def _watch_returns(spark: SparkSession, data_dir: str):
+    from fundlens.operators.prices import aligned_prices as aligned, log_returns as returns
+    from fundlens.operators.portfolio import watch_returns
+
+    watch = _watch(spark, data_dir)
+    bars = Tables(spark, data_dir).daily_bars.join(
+        F.broadcast(watch.select("symbol")), "symbol", "left_semi"
+    )
+    return returns(aligned(bars)), watch
+
+
+def consensus_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 securities of the latest month by consensus weight with bars."""
+    return _watch(spark, data_dir)
+
+
+def watchlist_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated bars of the watchlist securities."""
+    from fundlens.operators.prices import bar_dedup as dedup
+
+    watch = _watch(spark, data_dir)
+    return dedup(Tables(spark, data_dir).daily_bars).join(
+        F.broadcast(watch.select("symbol")), "symbol", "left_semi"
+    ).drop("ingested_at")
+
+
+def return_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised covariance of daily log returns for watchlist pairs."""
+    from fundlens.operators.portfolio import return_covariance as cov
+
+    r, watch = _watch_returns(spark, data_dir)
+    return cov(r, watch)
+
+
+def consensus_portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and Sharpe ratio of the watchlist at its weights."""
+    from fundlens.operators.portfolio import portfolio_performance
+
+    r, watch = _watch_returns(spark, data_dir)
+    return portfolio_performance(r, watch)
+
+
+def max_sharpe_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-only watchlist weights with the greatest Sharpe ratio."""
+    from fundlens.operators.portfolio import max_sharpe_weights as solve, moments
+
+    r, watch = _watch_returns(spark, data_dir)
+    return solve(moments(r, watch))
+
+
+def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest volatility at 50 target returns of the watchlist."""
+    from fundlens.operators.portfolio import efficient_frontier as frontier, moments
+
+    r, watch = _watch_returns(spark, data_dir)
+    return frontier(moments(r, watch))
+
+
+# ----------------------------------------------------------- analytics ---
+
+def fund_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund and month: counts of entries, exits, increases, decreases."""
+    from fundlens.operators.analytics import fund_activity_summary as summary
+
+    return summary(_consensus(spark, data_dir).scored)
+
+
+def top_consensus_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the 20 most bought and 20 most sold securities."""
+    from fundlens.operators.analytics import top_consensus_moves as top
+
+    return top(_consensus(spark, data_dir).report)
+
+
+def consensus_weight_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each security's weight from the previous month."""
+    from fundlens.operators.analytics import consensus_weight_change as change
+
+    return change(_consensus(spark, data_dir).report)
+
+
+def security_fund_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security and month: funds holding, buying and selling it."""
+    from fundlens.operators.analytics import security_fund_count as count
+
+    return count(_consensus(spark, data_dir).positions)
+
+
+def fund_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund and month: position count, top-ten share and Herfindahl."""
+    from fundlens.operators.analytics import fund_concentration as conc
+
+    return conc(_consensus(spark, data_dir).positions)
+
+
+def excluded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the excluded names that appeared and their holdings."""
+    from fundlens.operators.analytics import excluded_positions as excluded
+
+    return excluded(_consensus(spark, data_dir).holdings, Tables(spark, data_dir).excluded_names)
+
+
+def fund_holding_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund and security: months held, first and last, gaps."""
+    from fundlens.operators.analytics import fund_holding_history as history
+
+    return history(_consensus(spark, data_dir).positions)
+
+
+def file_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disclosure files that landed more than once."""
+    from fundlens.operators.analytics import file_corrections as corrections
+
+    return corrections(Tables(spark, data_dir).disclosure_lines)
+
+
+def fund_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and fund: file presence, copies, layout and survival."""
+    from fundlens.operators.analytics import fund_file_audit as audit
+
+    t = Tables(spark, data_dir)
+    read = _consensus(spark, data_dir).file_read
+    lines = t.disclosure_lines
+    funds = man.read_fund_manifest(t.fund_manifest)
+    periods = lines.select("period").distinct()
+    return audit(
+        funds, lines, read.layout, read.truncation(),
+        lambda f: disclosures.funds_by_period(f, periods),
+    )
+
+
+def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raw names per fund and month."""
+    from fundlens.operators.analytics import approx_distinct_names as approx
+
+    return approx(_consensus(spark, data_dir).holdings)
+
+
+def approx_position_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of position size per month."""
+    from fundlens.operators.analytics import approx_position_quantiles as approx
+
+    return approx(_consensus(spark, data_dir).scored)
+
+
+def approx_top_held_securities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the 20 securities held by the most funds."""
+    from fundlens.operators.analytics import approx_top_held_securities as approx
+
+    return approx(_consensus(spark, data_dir).positions)
+
+
+# ---------------------------------------------------- names across jobs ---
+
+def _cleaned_ingest_names(spark: SparkSession, data_dir: str):
+    """Distinct ingest raw names with prefix symbol and cleaned name."""
+    from fundlens.operators.matching import clean_and_alias, master_keys
+
+    t = Tables(spark, data_dir)
+    c = _consensus(spark, data_dir)
+    prefix = _match_prefix(c.holdings.select("raw_name"), c.index)
+    cleaned = clean_and_alias(prefix, "raw_name", "name", t.alias_rules)
+    return cleaned, master_keys(t.listed_securities, t.alias_rules)
+
+
+def matcher_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix-match symbol against exact-then-fuzzy symbol, per raw name."""
+    from fundlens.operators.matching import resolve_cascade as cascade
+
+    cleaned, keys = _cleaned_ingest_names(spark, data_dir)
+    resolved = cascade(cleaned.select("name").distinct(), keys)
+    out = cleaned.join(resolved, "name", "left").select(
+        "raw_name",
+        cleaned["symbol"].alias("prefix_symbol"),
+        resolved["symbol"].alias("cascade_symbol"),
+        "method",
+    )
+    agree = F.when(
+        F.col("prefix_symbol").isNotNull() & F.col("cascade_symbol").isNotNull(),
+        F.col("prefix_symbol") == F.col("cascade_symbol"),
+    )
+    return out.withColumn("agree", agree)
+
+
+def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of raw names that spell the same security."""
+    from fundlens.operators.clusters import name_variant_clusters as clusters
+
+    cleaned, _ = _cleaned_ingest_names(spark, data_dir)
+    return clusters(
+        cleaned.select("raw_name", "name_key", F.lower("name").alias("cleaned"), "symbol")
+    )
+
+
+def approx_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted similarity matches only, from the lossless blocked join."""
+    return _names(spark, data_dir).fuzzy.where(F.col("symbol").isNotNull())
+
+
+# ------------------------------------------------------------- exports ---
+
+def _scratch(spark: SparkSession, label: str) -> str:
+    import uuid
+
+    from fundlens.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark)}/fundlens-{label}-{uuid.uuid4().hex}"
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly reports as headed CSV files and read them back."""
+    from fundlens.plans.exports import read_report, write_report
+
+    path = _scratch(spark, "report-csv")
+    write_report(_consensus(spark, data_dir).report_with_order, path)
+    return read_report(spark, path).drop("current_price", "high_52w", "low_52w")
+
+
+def report_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload written report files, adding absent quote columns as null."""
+    from fundlens.plans.exports import read_report, write_report
+
+    path = _scratch(spark, "report-csv")
+    write_report(_consensus(spark, data_dir).report_with_order, path)
+    return read_report(spark, path)
+
+
+def holdings_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Security-by-fund holdings in wide form, one column per fund."""
+    from fundlens.plans.exports import wide_matrix
+
+    t = Tables(spark, data_dir)
+    long = _consensus(spark, data_dir).matrix("holding")
+    names = man.read_fund_manifest(t.fund_manifest).select("fund_ord", "fund_name")
+    return wide_matrix(long, ["period", "symbol", "company_name"], "holding", names)
+
+
+def name_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned-name-by-fund holdings and change matrices in wide form."""
+    from fundlens.plans.exports import wide_matrix
+
+    n = _names(spark, data_dir)
+    names = n.fund_names
+    hold = wide_matrix(n.holdings_matrix(), ["period", "name"], "holding", names, ["symbol"])
+    change = wide_matrix(n.change_matrix(), ["period", "name"], "change", names, ["symbol"])
+    return hold.withColumn("matrix", F.lit("holding")).unionByName(
+        change.withColumn("matrix", F.lit("change")), allowMissingColumns=True
+    )
