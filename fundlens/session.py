@@ -15,10 +15,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that checkpoint"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "before running jobs that checkpoint"
+            )
+        import tempfile
+
+        # A single-machine session has no shared storage to name, so it
+        # gets a fresh folder of its own.
+        configured = tempfile.mkdtemp(prefix="fundlens-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
