@@ -450,6 +450,13 @@ def fund_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return conc(_consensus(spark, data_dir).positions)
 
 
+def fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund and month, the five funds whose holdings overlap it most."""
+    from fundlens.operators.overlap import fund_overlap as overlap
+
+    return overlap(_consensus(spark, data_dir).positions)
+
+
 def excluded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the excluded names that appeared and their holdings."""
     from fundlens.operators.analytics import excluded_positions as excluded

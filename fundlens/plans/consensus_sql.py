@@ -279,3 +279,17 @@ FROM report c FULL JOIN (SELECT CAST(period + INTERVAL 1 MONTH AS DATE) AS perio
   ON c.period = p.period AND c.symbol = p.symbol
 WHERE coalesce(c.period, p.period) IN (SELECT period FROM periods)
   AND CAST(coalesce(c.period, p.period) - INTERVAL 1 MONTH AS DATE) IN (SELECT period FROM periods)""")
+FUND_OVERLAP_SQL = _with(CONSENSUS_CTES, """
+SELECT period, fund_ord, rank, peer_fund_ord, overlap, n_shared FROM (
+  SELECT period, fund_ord, peer_fund_ord, overlap, n_shared,
+         CAST(row_number() OVER (PARTITION BY period, fund_ord
+                                 ORDER BY overlap DESC, peer_fund_ord) AS INTEGER) AS rank
+  FROM (
+    SELECT a.period, a.fund_ord, b.fund_ord AS peer_fund_ord,
+           sum(least(a.holding, b.holding)) AS overlap, count(*) AS n_shared
+    FROM positions a JOIN positions b
+      ON a.period = b.period AND a.symbol = b.symbol AND a.fund_ord <> b.fund_ord
+    WHERE a.holding > 0 AND b.holding > 0
+    GROUP BY a.period, a.fund_ord, b.fund_ord
+  )
+) WHERE rank <= 5""")
