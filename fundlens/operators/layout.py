@@ -13,6 +13,8 @@ no file is ever gathered into one task and no shuffle runs twice.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,31 +75,42 @@ def holding_columns(df: DataFrame, row_ord: str) -> DataFrame:
 class FileRead:
     """All per-file results of one read of the disclosure lines.
 
-    The numbered records are materialised on construction; the holdings,
-    layout audit, truncation report and quarantine all read that table.
+    The numbered records are written once on construction, and so is the
+    small per-file table of layout and stop record; the holdings, layout
+    audit, truncation report and quarantine all read those two tables.
     """
 
     def __init__(self, manifest: DataFrame, lines: DataFrame):
         self.copies = fund_copies(manifest, lines)
-        self.lines = materialize(split_records(scan_lines(manifest, lines)), "records")
+        self.lines = materialize(
+            split_records(scan_lines(manifest, lines, self.copies)), "records"
+        )
         self.records = self.lines.where(F.col("record_no").isNotNull())
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file: copy, layout, ``width`` and ``stop_record``."""
+        lay = header_layout(self.copies, self.records)
+        body = self.records.select(*FILE_KEY, "record_no", "miss").join(
+            lay.select(*FILE_KEY, "body_start", "width"), FILE_KEY
+        )
+        stops = (
+            body.where((F.col("record_no") >= F.col("body_start")) & (F.col("miss") < F.col("width")))
+            .groupBy(*FILE_KEY)
+            .agg(F.min("record_no").alias("stop_record"))
+        )
+        return materialize(lay.join(stops, FILE_KEY, "left"), "files")
+
     @property
     def layout(self) -> DataFrame:
-        return header_layout(self.copies, self.records)
+        return self.files.drop("stop_record")
 
     def _body(self) -> DataFrame:
         """Body records with the file's width, and the file's stop record."""
-        lay = self.layout.select(*FILE_KEY, "body_start", "width")
-        body = self.records.join(lay, FILE_KEY).where(
+        info = self.files.select(*FILE_KEY, "body_start", "width", "stop_record")
+        return self.records.join(info, FILE_KEY).where(
             F.col("record_no") >= F.col("body_start")
         )
-        stops = (
-            body.where(F.col("miss") < F.col("width"))
-            .groupBy(*FILE_KEY)
-            .agg(F.min("record_no").alias("stop_record"))
-        )
-        return body.join(stops, FILE_KEY, "left")
 
     @property
     def kept(self) -> DataFrame:
@@ -131,7 +144,7 @@ class FileRead:
             F.max("stop_record").alias("stop_record"),
             F.count(F.lit(1)).alias("body_records"),
         )
-        return self.copies.select(*FILE_KEY).join(counts, FILE_KEY, "left").select(
+        return self.files.select(*FILE_KEY).join(counts, FILE_KEY, "left").select(
             *FILE_KEY,
             "stop_record",
             F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
@@ -147,16 +160,17 @@ class FileRead:
         the physical position ``pos``.
         """
         recs = self.records.where(F.col("pos") >= skip)
-        files = recs.groupBy(*FILE_KEY).agg(
+        widths = recs.groupBy(*FILE_KEY).agg(
             F.min_by(F.size("cells"), F.col("pos")).alias("width")
         )
-        body = recs.join(files, FILE_KEY)
         stops = (
-            body.where(F.col("miss") < F.col("width"))
+            recs.select(*FILE_KEY, "pos", "miss").join(widths, FILE_KEY)
+            .where(F.col("miss") < F.col("width"))
             .groupBy(*FILE_KEY)
             .agg(F.min("pos").alias("stop_pos"))
         )
-        kept = body.join(stops, FILE_KEY, "left").where(
+        info = materialize(widths.join(stops, FILE_KEY, "left"), "preamble-files")
+        kept = recs.join(info, FILE_KEY).where(
             F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))
         )
         return holding_columns(kept, "pos")

@@ -24,6 +24,7 @@ from fundlens.operators.matching import (
 )
 from fundlens.operators.positions import keep_last_position, live_scored_positions
 from fundlens.operators.totals import fund_maps, normalise_holdings, security_totals
+from fundlens.session import materialize
 from fundlens.sources.manifest import read_security_master
 
 REPORT_COLUMNS = [
@@ -60,8 +61,11 @@ class Consensus:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Coerced, non-excluded, non-empty rows with score and movement."""
-        return live_scored_positions(self.holdings, self.exclusions)
+        """Coerced, non-excluded, non-empty rows with score and movement.
+
+        Written once: the name matching and the symbol join both read it.
+        """
+        return materialize(live_scored_positions(self.holdings, self.exclusions), "scored")
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -75,8 +79,11 @@ class Consensus:
 
     @cached_property
     def positions(self) -> DataFrame:
-        """One kept row per fund, month and symbol, with ``first_seen``."""
-        return keep_last_position(self.resolved)
+        """One kept row per fund, month and symbol, with ``first_seen``.
+
+        Written once: totals, company names, matrices and analytics read it.
+        """
+        return materialize(keep_last_position(self.resolved), "positions")
 
     @cached_property
     def company_names(self) -> DataFrame:

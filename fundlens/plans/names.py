@@ -19,6 +19,7 @@ from fundlens.functions.names import canonical_name, with_aliases
 from fundlens.operators.layout import FileRead
 from fundlens.operators.matching import master_keys, match_exact, match_fuzzy, resolve_cascade
 from fundlens.operators.positions import keep_first_position, merge_case_variants, position_change
+from fundlens.session import materialize
 from fundlens.sources.manifest import read_fund_manifest
 
 
@@ -76,7 +77,8 @@ class NameMatrices:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return merge_case_variants(self.first_rows)
+        """Written once: labels, both resolvers and both matrices read it."""
+        return materialize(merge_case_variants(self.first_rows), "name-rows")
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -96,7 +98,7 @@ class NameMatrices:
 
     @cached_property
     def cascade(self) -> DataFrame:
-        return resolve_cascade(self.labels, self.keys, self.threshold)
+        return materialize(resolve_cascade(self.labels, self.keys, self.threshold), "cascade")
 
     @cached_property
     def fund_names(self) -> DataFrame:

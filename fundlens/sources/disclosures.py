@@ -45,6 +45,10 @@ def number_lines(used: DataFrame, partitions: int | None = None) -> DataFrame:
     """Deduplicate lines of the used copies and add ``pos`` and ``record_no``.
 
     ``used`` holds the lines of the chosen copies with their fund columns.
+    Exact repeats are dropped by a hash aggregate over the whole row, inside
+    the partitioning by copy and block, so the dedup adds no shuffle.  Block
+    sizes come from a separate partial aggregate of ``line_no`` values,
+    which moves one small row per block instead of the lines themselves.
     """
     blocked = used.withColumn("block", F.floor(F.col("line_no") / BLOCK_SIZE))
     part_key = ["file_name", "period", "block"]
@@ -52,11 +56,17 @@ def number_lines(used: DataFrame, partitions: int | None = None) -> DataFrame:
         blocked = blocked.repartition(partitions, *part_key)
     else:
         blocked = blocked.repartition(*part_key)
-    dedup = blocked.dropDuplicates(COPY_KEY + ["block", "line_no"]).withColumn(
-        "non_empty", (F.col("line") != "").cast("long")
-    )
-    counts = dedup.groupBy(COPY_KEY + ["block"]).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("non_empty").alias("n_records")
+    dedup = blocked.distinct().withColumn("non_empty", (F.col("line") != "").cast("long"))
+    counts = (
+        used.select(
+            *COPY_KEY, F.floor(F.col("line_no") / BLOCK_SIZE).alias("block"), "line_no",
+            (F.col("line") != "").alias("non_empty"),
+        )
+        .groupBy(*COPY_KEY, "block")
+        .agg(
+            F.count_distinct("line_no").alias("n_lines"),
+            F.count_distinct(F.when(F.col("non_empty"), F.col("line_no"))).alias("n_records"),
+        )
     )
     before = Window.partitionBy(*COPY_KEY).orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
@@ -81,13 +91,14 @@ def number_lines(used: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def scan_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def scan_lines(manifest: DataFrame, lines: DataFrame,
+               copies: DataFrame | None = None) -> DataFrame:
     """Numbered lines of every manifest fund's latest file copy.
 
     Columns: ``period, fund_ord, fund_name, file_name, landed_at, line_no,
-    pos, record_no, line``.
+    pos, record_no, line``.  ``copies`` may pass in :func:`fund_copies`.
     """
-    copies = fund_copies(manifest, lines)
+    copies = fund_copies(manifest, lines) if copies is None else copies
     used = lines.join(copies, ["file_name", "period", "landed_at"])
     return number_lines(used).select(
         "period", "fund_ord", "fund_name", "file_name", "landed_at",
