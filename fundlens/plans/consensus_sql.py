@@ -283,7 +283,7 @@ FUND_OVERLAP_SQL = _with(CONSENSUS_CTES, """
 SELECT period, fund_ord, rank, peer_fund_ord, overlap, n_shared FROM (
   SELECT period, fund_ord, peer_fund_ord, overlap, n_shared,
          CAST(row_number() OVER (PARTITION BY period, fund_ord
-                                 ORDER BY overlap DESC, peer_fund_ord) AS INTEGER) AS rank
+                                 ORDER BY round(overlap, 9) DESC, peer_fund_ord) AS INTEGER) AS rank
   FROM (
     SELECT a.period, a.fund_ord, b.fund_ord AS peer_fund_ord,
            sum(least(a.holding, b.holding)) AS overlap, count(*) AS n_shared
@@ -293,3 +293,41 @@ SELECT period, fund_ord, rank, peer_fund_ord, overlap, n_shared FROM (
     GROUP BY a.period, a.fund_ord, b.fund_ord
   )
 ) WHERE rank <= 5""")
+FUND_CONCENTRATION_SQL = _with(CONSENSUS_CTES, """
+SELECT period, fund_ord, count(*) AS n_positions, sum(holding) AS total,
+       sum(holding) FILTER (WHERE rn <= 10) / sum(holding) AS top10_share,
+       sum((holding / t) * (holding / t)) AS hhi
+FROM (SELECT period, fund_ord, holding,
+             row_number() OVER (PARTITION BY period, fund_ord ORDER BY holding DESC) AS rn,
+             sum(holding) OVER (PARTITION BY period, fund_ord) AS t
+      FROM positions WHERE holding > 0)
+GROUP BY period, fund_ord""")
+FUND_HOLDING_HISTORY_SQL = _with(CONSENSUS_CTES, """
+SELECT fund_ord, symbol, count(DISTINCT period) AS months_held, min(period) AS first_period,
+       max(period) AS last_period,
+       date_diff('month', min(period), max(period)) + 1 - count(DISTINCT period) AS gap_months,
+       arg_max(holding, period) AS last_holding
+FROM positions WHERE holding > 0 GROUP BY fund_ord, symbol""")
+FUND_FILE_AUDIT_SQL = _with(FILE_CTES, """
+SELECT g.period, g.fund_ord, g.fund_name, cp.copies IS NOT NULL AS has_file,
+       coalesce(cp.copies, 0) AS copies, cp.last_landed_at, l.layout, t.body_records, t.kept_rows,
+       t.stop_record
+FROM (SELECT p.period, f.fund_ord, f.fund_name, f.file_name
+      FROM (SELECT DISTINCT period FROM disclosure_lines) p CROSS JOIN funds f) g
+LEFT JOIN (SELECT file_name, period, count(DISTINCT landed_at) AS copies,
+                  max(landed_at) AS last_landed_at
+           FROM disclosure_lines GROUP BY file_name, period) cp USING (file_name, period)
+LEFT JOIN layout l ON l.period = g.period AND l.fund_ord = g.fund_ord AND cp.copies IS NOT NULL
+LEFT JOIN (SELECT c.period, c.fund_ord, s.stop_record, count(b.record_no) AS body_records,
+                  count(b.record_no) FILTER (WHERE s.stop_record IS NULL
+                                             OR b.record_no < s.stop_record) AS kept_rows
+           FROM copies c LEFT JOIN body b USING (period, fund_ord)
+           LEFT JOIN stops s USING (period, fund_ord)
+           GROUP BY c.period, c.fund_ord, s.stop_record) t
+  ON t.period = g.period AND t.fund_ord = g.fund_ord AND cp.copies IS NOT NULL""")
+APPROX_TOP_HELD_SECURITIES_SQL = _with(CONSENSUS_CTES, """
+SELECT period, CAST(rank AS INTEGER) AS rank, symbol, n_funds_est FROM (
+  SELECT period, symbol, CAST(count(*) AS DOUBLE) AS n_funds_est,
+         row_number() OVER (PARTITION BY period ORDER BY count(*) DESC, symbol) AS rank
+  FROM positions GROUP BY period, symbol
+) WHERE rank <= 20""")

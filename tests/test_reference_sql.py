@@ -50,6 +50,16 @@ JOBS = {
     "bar_dedup": listing_sql.BAR_DEDUP_SQL,
     "file_corrections": listing_sql.FILE_CORRECTIONS_SQL,
     "missing_fund_files": listing_sql.MISSING_FUND_FILES_SQL,
+    "aligned_prices": listing_sql.ALIGNED_PRICES_SQL,
+    "log_returns": listing_sql.LOG_RETURNS_SQL,
+    "bar_quality_report": listing_sql.BAR_QUALITY_REPORT_SQL,
+    "security_master_build": listing_sql.SECURITY_MASTER_BUILD_SQL,
+    "profile_gaps": listing_sql.PROFILE_GAPS_SQL,
+    "fund_overlap": consensus_sql.FUND_OVERLAP_SQL,
+    "fund_concentration": consensus_sql.FUND_CONCENTRATION_SQL,
+    "fund_holding_history": consensus_sql.FUND_HOLDING_HISTORY_SQL,
+    "fund_file_audit": consensus_sql.FUND_FILE_AUDIT_SQL,
+    "approx_top_held_securities": consensus_sql.APPROX_TOP_HELD_SECURITIES_SQL,
 }
 
 
