@@ -331,3 +331,89 @@ SELECT period, CAST(rank AS INTEGER) AS rank, symbol, n_funds_est FROM (
          row_number() OVER (PARTITION BY period ORDER BY count(*) DESC, symbol) AS rank
   FROM positions GROUP BY period, symbol
 ) WHERE rank <= 20""")
+
+
+def _canonical(col: str) -> str:
+    # White space here is ASCII white space or any Unicode separator, as the
+    # Spark cleaner's Unicode-aware pattern sees it.
+    s = rf"regexp_replace({col}, '^EQ[\s\pZ]*-*[\s\pZ]*', '')"
+    s = rf"regexp_replace({s}, '^EQ \(RTS-PP\)', '')"
+    s = f"regexp_replace({s}, '[^A-Za-z0-9]', '', 'g')"
+    return f"regexp_replace({s}, '(?i)^(?:ltd.|ltd*|limited)$', '')"
+
+
+CURATOR_CTES = FILE_CTES + rf""",
+pre AS (SELECT * FROM recs WHERE pos >= 4),
+pre_width AS (
+  SELECT period, fund_ord, arg_min(len(cells), pos) AS width FROM pre GROUP BY period, fund_ord
+),
+pre_stop AS (
+  SELECT p.period, p.fund_ord, min(p.pos) AS stop_pos
+  FROM pre p JOIN pre_width w USING (period, fund_ord) WHERE p.miss < w.width
+  GROUP BY p.period, p.fund_ord
+),
+curated AS (
+  SELECT p.period, p.fund_ord, p.fund_name, p.pos AS row_ord, p.cells[1] AS raw_name,
+         {_num('p.cells[2]')} AS holding, {_num('p.cells[3]')} AS cur, {_num('p.cells[5]')} AS prev
+  FROM pre p LEFT JOIN pre_stop s USING (period, fund_ord)
+  WHERE s.stop_pos IS NULL OR p.pos < s.stop_pos
+),
+canon AS (SELECT raw_name, {_canonical('raw_name')} AS name FROM (SELECT DISTINCT raw_name FROM curated)),
+rule_list AS (SELECT row_number() OVER (ORDER BY rule_ord) AS k, old, new FROM alias_rules),
+alias_inputs AS (
+  SELECT name FROM canon
+  UNION SELECT {_canonical('company_name')} FROM listed_securities WHERE company_name IS NOT NULL
+),
+fold AS (
+  WITH RECURSIVE f(name, k, s) AS (
+    SELECT name, 0, name FROM alias_inputs
+    UNION ALL
+    SELECT f.name, f.k + 1, CASE WHEN r.old = '' THEN f.s ELSE replace(f.s, r.old, r.new) END
+    FROM f JOIN rule_list r ON r.k = f.k + 1
+  )
+  SELECT name, s AS aliased FROM f WHERE k = (SELECT count(*) FROM rule_list)
+),
+changed AS (
+  SELECT c.*, c.cur - coalesce(c.prev, 0) AS change, a.aliased AS name
+  FROM curated c JOIN canon n USING (raw_name) JOIN fold a ON a.name = n.name
+  WHERE c.cur IS NOT NULL
+),
+first_rows AS (
+  SELECT period, fund_ord, name, row_ord, holding, change FROM (
+    SELECT *, row_number() OVER (PARTITION BY period, fund_ord, name ORDER BY row_ord) AS rn
+    FROM changed) WHERE rn = 1
+),
+merged AS (
+  SELECT l.period, l.label AS name, v.fund_ord, v.row_ord, v.holding, v.change
+  FROM (SELECT period, lower(name) AS lname, arg_min(name, (fund_ord, row_ord)) AS label
+        FROM first_rows GROUP BY period, lower(name)) l
+  JOIN (SELECT period, lower(name) AS lname, fund_ord, arg_max(row_ord, row_ord) AS row_ord,
+               arg_max(holding, row_ord) AS holding, arg_max(change, row_ord) AS change
+        FROM first_rows GROUP BY period, lower(name), fund_ord) v USING (period, lname)
+),
+master_keys AS (
+  SELECT key, arg_max(symbol, listing_ord) AS symbol FROM (
+    SELECT a.aliased AS key, l.symbol, l.listing_ord
+    FROM listed_securities l JOIN fold a ON a.name = {_canonical('l.company_name')}
+    WHERE l.company_name IS NOT NULL)
+  WHERE key <> '' GROUP BY key
+),
+exact AS (
+  SELECT m.name, k.symbol FROM (SELECT DISTINCT name FROM merged) m
+  LEFT JOIN master_keys k ON k.key = m.name
+)"""
+
+SKIP_PREAMBLE_SQL = _with(CURATOR_CTES, """
+SELECT period, fund_ord, fund_name, row_ord, raw_name, holding, cur, prev FROM curated""")
+POSITION_CHANGE_SQL = _with(CURATOR_CTES, """
+SELECT period, fund_ord, row_ord, raw_name, cur, prev, change FROM changed""")
+CANONICALISE_NAMES_SQL = _with(CURATOR_CTES, "SELECT raw_name, name FROM canon")
+APPLY_ALIASES_SQL = _with(CURATOR_CTES, "SELECT name, aliased FROM fold")
+KEEP_FIRST_POSITION_SQL = _with(CURATOR_CTES, """
+SELECT period, fund_ord, name, row_ord, holding, change FROM first_rows""")
+MERGE_CASE_VARIANTS_SQL = _with(CURATOR_CTES, """
+SELECT period, name, fund_ord, row_ord, holding, change FROM merged""")
+MATCH_EXACT_SQL = _with(CURATOR_CTES, "SELECT name, symbol FROM exact")
+NAME_CHANGE_MATRIX_SQL = _with(CURATOR_CTES, """
+SELECT m.period, m.name, m.fund_ord, f.fund_name, m.change, e.symbol
+FROM merged m JOIN funds f USING (fund_ord) LEFT JOIN exact e USING (name)""")

@@ -60,6 +60,14 @@ JOBS = {
     "fund_holding_history": consensus_sql.FUND_HOLDING_HISTORY_SQL,
     "fund_file_audit": consensus_sql.FUND_FILE_AUDIT_SQL,
     "approx_top_held_securities": consensus_sql.APPROX_TOP_HELD_SECURITIES_SQL,
+    "skip_preamble": consensus_sql.SKIP_PREAMBLE_SQL,
+    "position_change": consensus_sql.POSITION_CHANGE_SQL,
+    "canonicalise_names": consensus_sql.CANONICALISE_NAMES_SQL,
+    "apply_aliases": consensus_sql.APPLY_ALIASES_SQL,
+    "keep_first_position": consensus_sql.KEEP_FIRST_POSITION_SQL,
+    "merge_case_variants": consensus_sql.MERGE_CASE_VARIANTS_SQL,
+    "match_exact": consensus_sql.MATCH_EXACT_SQL,
+    "name_change_matrix": consensus_sql.NAME_CHANGE_MATRIX_SQL,
 }
 
 
