@@ -360,10 +360,9 @@ def _watch_returns(spark: SparkSession, data_dir: str):
     from fundlens.operators.portfolio import watch_returns
 
     watch = _watch(spark, data_dir)
-    bars = Tables(spark, data_dir).daily_bars.join(
-        F.broadcast(watch.select("symbol")), "symbol", "left_semi"
-    )
-    return returns(aligned(bars)), watch
+    all_bars = Tables(spark, data_dir).daily_bars
+    bars = all_bars.join(F.broadcast(watch.select("symbol")), "symbol", "left_semi")
+    return returns(aligned(bars, calendar_bars=all_bars)), watch
 
 
 def consensus_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

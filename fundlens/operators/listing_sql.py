@@ -41,9 +41,9 @@ SELECT g.period, g.fund_ord, g.fund_name, g.file_name AS expected_file,
 FROM grid g
 WHERE NOT EXISTS (SELECT 1 FROM files x WHERE x.period = g.period AND x.file_name = g.file_name)"""
 
-_DEDUP_CTE = f"dedup AS ({BAR_DEDUP_SQL})"
+DEDUP_CTE = f"dedup AS ({BAR_DEDUP_SQL})"
 
-_ALIGNED_CTES = _DEDUP_CTE + """,
+ALIGNED_CTES = DEDUP_CTE + """,
 cal AS (SELECT DISTINCT trade_date FROM daily_bars),
 span AS (SELECT symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM dedup GROUP BY symbol),
 aligned AS (
@@ -57,16 +57,16 @@ aligned AS (
   LEFT JOIN dedup d USING (symbol, trade_date)
 )"""
 
-ALIGNED_PRICES_SQL = f"WITH {_ALIGNED_CTES}\nSELECT symbol, trade_date, adj_close, filled FROM aligned"
+ALIGNED_PRICES_SQL = f"WITH {ALIGNED_CTES}\nSELECT symbol, trade_date, adj_close, filled FROM aligned"
 
-LOG_RETURNS_SQL = f"""WITH {_ALIGNED_CTES}
+LOG_RETURNS_SQL = f"""WITH {ALIGNED_CTES}
 SELECT symbol, trade_date,
        CASE WHEN adj_close > 0 AND prev > 0 THEN ln(adj_close / prev) END AS log_return
 FROM (SELECT *, lag(adj_close) OVER w AS prev, row_number() OVER w AS rn
       FROM aligned WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
 WHERE rn > 1"""
 
-BAR_QUALITY_REPORT_SQL = f"""WITH {_DEDUP_CTE},
+BAR_QUALITY_REPORT_SQL = f"""WITH {DEDUP_CTE},
 distinct_rows AS (SELECT DISTINCT symbol, trade_date, ingested_at FROM daily_bars),
 per_day AS (
   SELECT symbol, trade_date, count(*) AS versions,

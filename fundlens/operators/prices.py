@@ -27,15 +27,18 @@ def bar_dedup(bars: DataFrame) -> DataFrame:
     )
 
 
-def aligned_prices(bars: DataFrame) -> DataFrame:
+def aligned_prices(bars: DataFrame, calendar_bars: DataFrame | None = None) -> DataFrame:
     """Adjusted closes on the common calendar, forward-filled per symbol.
 
-    The calendar (distinct trade dates) is a short list bounded by the time
-    span and travels as one broadcast row; each symbol takes the calendar
-    days between its first and last bar.
+    The calendar is the distinct trade dates of ``calendar_bars`` (by
+    default ``bars``), so a job that aligns a few symbols still uses every
+    exchange day.  It is a short list bounded by the time span and travels
+    as one broadcast row; each symbol takes the calendar days between its
+    first and last bar.
     """
     dedup = bar_dedup(bars).select("symbol", "trade_date", "adj_close")
-    calendar = bars.agg(F.array_sort(F.collect_set("trade_date")).alias("days"))
+    source = bars if calendar_bars is None else calendar_bars
+    calendar = source.agg(F.array_sort(F.collect_set("trade_date")).alias("days"))
     spans = dedup.groupBy("symbol").agg(
         F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day")
     )

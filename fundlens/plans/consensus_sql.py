@@ -417,3 +417,64 @@ MATCH_EXACT_SQL = _with(CURATOR_CTES, "SELECT name, symbol FROM exact")
 NAME_CHANGE_MATRIX_SQL = _with(CURATOR_CTES, """
 SELECT m.period, m.name, m.fund_ord, f.fund_name, m.change, e.symbol
 FROM merged m JOIN funds f USING (fund_ord) LEFT JOIN exact e USING (name)""")
+
+
+def _watch_ctes() -> str:
+    from fundlens.operators.listing_sql import ALIGNED_CTES
+
+    return CONSENSUS_CTES + ",\n" + ALIGNED_CTES + """,
+watch AS (
+  SELECT rank, symbol, normalised_holdings,
+         normalised_holdings / sum(normalised_holdings) OVER () AS weight
+  FROM (SELECT CAST(row_number() OVER (ORDER BY normalised_holdings DESC, symbol) AS INTEGER) AS rank,
+               symbol, normalised_holdings
+        FROM report
+        WHERE period = (SELECT max(period) FROM report) AND normalised_holdings > 0
+          AND symbol IN (SELECT symbol FROM daily_bars))
+  WHERE rank <= 50
+),
+rets AS (
+  SELECT symbol, trade_date,
+         CASE WHEN adj_close > 0 AND prev > 0 THEN ln(adj_close / prev) END AS log_return
+  FROM (SELECT *, lag(adj_close) OVER w AS prev, row_number() OVER w AS rn
+        FROM aligned WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+  WHERE rn > 1 AND symbol IN (SELECT symbol FROM watch)
+),
+full_days AS (
+  SELECT trade_date FROM rets WHERE log_return IS NOT NULL
+  GROUP BY trade_date HAVING count(*) = (SELECT count(*) FROM watch)
+),
+daily AS (
+  SELECT r.trade_date, sum(w.weight * r.log_return) AS r
+  FROM rets r JOIN watch w USING (symbol) WHERE r.trade_date IN (SELECT trade_date FROM full_days)
+  GROUP BY r.trade_date
+)"""
+
+
+SCAN_FUND_FILES_SQL = _with(FILE_CTES, """
+SELECT n.period, n.fund_ord, n.fund_name, n.line_no, n.pos, r.record_no, n.line
+FROM numbered n LEFT JOIN recs0 r USING (period, fund_ord, line_no)""")
+REPORT_CSV_EXPORT_SQL = _with(CONSENSUS_CTES, "SELECT * FROM report")
+REPORT_CSV_RELOAD_SQL = _with(CONSENSUS_CTES, """
+SELECT *, CAST(NULL AS DOUBLE) AS current_price, CAST(NULL AS DOUBLE) AS high_52w,
+       CAST(NULL AS DOUBLE) AS low_52w FROM report""")
+CONSENSUS_WATCHLIST_SQL = _with(_watch_ctes(), """
+SELECT rank, symbol, normalised_holdings, weight FROM watch""")
+WATCHLIST_BARS_SQL = _with(_watch_ctes(), """
+SELECT symbol, trade_date, open, high, low, close, adj_close, volume
+FROM dedup WHERE symbol IN (SELECT symbol FROM watch)""")
+RETURN_COVARIANCE_SQL = _with(_watch_ctes(), """
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(x.trade_date) AS n_days,
+       CASE WHEN count(x.trade_date) >= 2 THEN 252 * covar_samp(x.ra, x.rb) END AS covariance
+FROM watch a JOIN watch b ON a.symbol <= b.symbol
+LEFT JOIN (SELECT p.symbol AS sa, q.symbol AS sb, p.trade_date, p.log_return AS ra, q.log_return AS rb
+           FROM rets p JOIN rets q USING (trade_date)
+           WHERE p.log_return IS NOT NULL AND q.log_return IS NOT NULL) x
+  ON x.sa = a.symbol AND x.sb = b.symbol
+GROUP BY a.symbol, b.symbol""")
+CONSENSUS_PORTFOLIO_PERFORMANCE_SQL = _with(_watch_ctes(), """
+SELECT count(*) AS n_days, 252 * avg(r) AS annual_return,
+       CASE WHEN count(*) >= 2 THEN sqrt(252) * stddev_samp(r) END AS annual_volatility,
+       CASE WHEN count(*) >= 2 AND stddev_samp(r) <> 0
+            THEN (252 * avg(r) - 0.065) / (sqrt(252) * stddev_samp(r)) END AS sharpe
+FROM daily""")

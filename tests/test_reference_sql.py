@@ -68,6 +68,13 @@ JOBS = {
     "merge_case_variants": consensus_sql.MERGE_CASE_VARIANTS_SQL,
     "match_exact": consensus_sql.MATCH_EXACT_SQL,
     "name_change_matrix": consensus_sql.NAME_CHANGE_MATRIX_SQL,
+    "scan_fund_files": consensus_sql.SCAN_FUND_FILES_SQL,
+    "report_csv_export": consensus_sql.REPORT_CSV_EXPORT_SQL,
+    "report_csv_reload": consensus_sql.REPORT_CSV_RELOAD_SQL,
+    "consensus_watchlist": consensus_sql.CONSENSUS_WATCHLIST_SQL,
+    "watchlist_bars": consensus_sql.WATCHLIST_BARS_SQL,
+    "return_covariance": consensus_sql.RETURN_COVARIANCE_SQL,
+    "consensus_portfolio_performance": consensus_sql.CONSENSUS_PORTFOLIO_PERFORMANCE_SQL,
 }
 
 
