@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.cells import cell, csv_cells, first_missing, plain_number
-from fundlens.session import materialize
+from fundlens.session import broadcast_if_small, materialize
 from fundlens.sources.disclosures import fund_copies, scan_lines
 
 MARKER = "% of aum"
@@ -99,7 +99,7 @@ class FileRead:
             .groupBy(*FILE_KEY)
             .agg(F.min("record_no").alias("stop_record"))
         )
-        return materialize(lay.join(stops, FILE_KEY, "left"), "files")
+        return broadcast_if_small(materialize(lay.join(stops, FILE_KEY, "left"), "files"))
 
     @property
     def layout(self) -> DataFrame:
@@ -169,7 +169,7 @@ class FileRead:
             .groupBy(*FILE_KEY)
             .agg(F.min("pos").alias("stop_pos"))
         )
-        info = materialize(widths.join(stops, FILE_KEY, "left"), "preamble-files")
+        info = broadcast_if_small(materialize(widths.join(stops, FILE_KEY, "left"), "preamble-files"))
         kept = recs.join(info, FILE_KEY).where(
             F.col("stop_pos").isNull() | (F.col("pos") < F.col("stop_pos"))
         )

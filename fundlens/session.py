@@ -42,3 +42,22 @@ def materialize(df, label: str):
     path = f"{checkpoint_dir(spark)}/fundlens-{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest row count of a per-file or per-name table that is broadcast to
+# every task; a few million narrow rows stay well under executor memory.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    Meant for small tables already written by :func:`materialize`, whose
+    count is cheap.  Joining such a table to a large one by broadcast keeps
+    every row of a hot key (one large file, one popular name) where it
+    already is, instead of shuffling them all into one task; above the
+    bound the join falls back to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
