@@ -133,3 +133,55 @@ def test_extract_quotes_matches_tree_reading(spark, data_root, folder):
     got = {r["fetch_id"]: (r["current_price"], r["high_52w"], r["low_52w"])
            for r in extract_quotes(pages).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cascade_and_coverage_follow_exact_then_fuzzy(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, os.path.join(data_root, folder))
+    n = NameMatrices(t.fund_manifest, t.disclosure_lines, t.listed_securities, t.alias_rules)
+    exact = dict(n.exact.collect())
+    fuzzy = {r["name"]: r["symbol"] for r in n.fuzzy.collect()}
+    want = {}
+    for name, sym in exact.items():
+        if sym is not None:
+            want[name] = (sym, "exact")
+        elif fuzzy.get(name) is not None:
+            want[name] = (fuzzy[name], "fuzzy")
+        else:
+            want[name] = (None, None)
+    got = {r["name"]: (r["symbol"], r["method"]) for r in n.cascade.collect()}
+    assert got == want
+    # Coverage counts labels per month against the cascade.
+    per_period = {}
+    for r in n.merged.select("period", "name").distinct().collect():
+        c = per_period.setdefault(r["period"], [0, 0, 0, 0])
+        sym, method = want[r["name"]]
+        c[1] += 1
+        if sym is not None:
+            c[0] += 1
+            c[2 if method == "exact" else 3] += 1
+    cov = {r["period"]: [r["matched"], r["total"], r["exact"], r["fuzzy"]] for r in n.coverage().collect()}
+    assert cov == per_period
+    # The holdings matrix carries the cascade symbol, the change matrix the exact one.
+    h = n.holdings_matrix().select("name", "symbol").distinct().collect()
+    assert all(r["symbol"] == want[r["name"]][0] for r in h)
+    c = n.change_matrix().select("name", "symbol").distinct().collect()
+    assert all(r["symbol"] == exact[r["name"]] for r in c)
+    assert n.holdings_matrix().where(F.col("holding").isNull() & F.col("name").isNull()).count() == 0
+
+
+def test_fund_breakdown_maps_sum_to_totals(spark, data_root):
+    from fundlens import catalog
+
+    d = os.path.join(data_root, "sf0.001")
+    maps = {(r["period"], r["symbol"]): r for r in catalog.fund_breakdown(spark, d).collect()}
+    totals = {(r["period"], r["symbol"]): r for r in catalog.security_totals(spark, d).collect()}
+    assert maps.keys() == totals.keys()
+    for key, m in maps.items():
+        tot = totals[key]
+        assert len(m["holdings"]) == tot["n_funds"]
+        assert abs(sum(m["holdings"].values()) - tot["total_holdings"]) < 1e-6
+        assert abs(sum(m["movements"].values()) - tot["total_movement"]) < 1e-6
+        assert abs(sum(m["scores"].values()) - tot["total_score"]) < 1e-9
