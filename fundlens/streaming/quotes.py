@@ -1,10 +1,12 @@
 """Streaming latest quote per page address.
 
-A streaming aggregation keeps, per url, the fetch with the greatest
-``(fetched_at, fetch_id)`` in the state store, so late fetches with an
-earlier time never win.  Each micro-batch emits the urls it changed; they
-are parsed and upserted into a latest-quote table partitioned by a hash
-bucket of the url, replacing only the touched buckets.
+Pages are parsed as they arrive (extraction is row-local), and a streaming
+aggregation keeps, per url, only the parsed fields of the fetch with the
+greatest ``(fetched_at, fetch_id)`` in the state store, never the page
+markup; late fetches with an earlier time never win.  Each micro-batch
+emits the urls it changed, which are upserted into a latest-quote table
+partitioned by a hash bucket of the url, replacing only the touched
+buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlens.operators.quotes import extract_quotes
+from fundlens.functions.html import extract_quote
+from fundlens.operators.quotes import QUOTE_COLUMNS
 from fundlens.session import materialize
 from fundlens.sources.tables import SCHEMAS
 
@@ -31,20 +34,27 @@ def read_page_stream(spark: SparkSession, source_dir: str, glob: str = "*.parque
 
 
 def latest_by_url(stream: DataFrame) -> DataFrame:
-    return stream.groupBy("url").agg(
-        F.max_by(
-            F.struct("fetch_id", "fetched_at", "status", "html"),
-            F.struct("fetched_at", "fetch_id"),
-        ).alias("p")
-    ).select("url", "p.*")
+    """Per url, the latest fetch's ``fetch_id, fetched_at, status`` and its
+    three quote fields; the page markup never enters the state store."""
+    parsable = (F.col("status").isNull() | (F.col("status") != 429)) & F.col("html").isNotNull()
+    parsed = stream.select(
+        "fetch_id", "url", "fetched_at", "status",
+        F.when(parsable, extract_quote(F.col("html"))).alias("q"),
+    )
+    latest = F.max_by(
+        F.struct("fetch_id", "fetched_at", "status",
+                 *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLUMNS]),
+        F.struct("fetched_at", "fetch_id"),
+    )
+    return parsed.groupBy("url").agg(latest.alias("p")).select("url", "p.*")
 
 
 def _upsert(table_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = extract_quotes(batch.select("fetch_id", "url", "status", "html")).join(
-            batch.select("url", "fetched_at", "status"), "url"
-        ).select(*LATEST_COLUMNS).withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(BUCKETS)))
+        changed = batch.select(*LATEST_COLUMNS).withColumn(
+            "bucket", F.pmod(F.xxhash64("url"), F.lit(BUCKETS))
+        )
         changed = materialize(changed, "quote-batch")
         buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
         if not buckets:
