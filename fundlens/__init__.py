@@ -14,6 +14,6 @@ from pyspark import cloudpickle as _cloudpickle
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
 
 # Python functions that run inside tasks (the LCS scorer, the overlap and
-# optimiser groups) are shipped with the task by value, so executors need
+# optimisation groups) are shipped with the task by value, so executors need
 # not have this package installed.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])

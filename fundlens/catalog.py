@@ -211,14 +211,14 @@ def _names(spark: SparkSession, data_dir: str):
 
 
 def position_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain change in quantity of each curator-read row."""
+    """Plain change in quantity of each headerless-read row."""
     return pos.position_change(_names(spark, data_dir).rows).select(
         "period", "fund_ord", "row_ord", "raw_name", "cur", "prev", "change"
     )
 
 
 def canonicalise_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case-preserving cleaned name of every curator-read raw name."""
+    """Case-preserving cleaned name of every headerless-read raw name."""
     return _names(spark, data_dir).canonical
 
 

@@ -183,5 +183,5 @@ def disclosure_holdings(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def skip_preamble(manifest: DataFrame, lines: DataFrame, skip: int = 4) -> DataFrame:
-    """Curator-style read of every fund file; see :meth:`FileRead.skip_preamble`."""
+    """Headerless read of every fund file; see :meth:`FileRead.skip_preamble`."""
     return FileRead(manifest, lines).skip_preamble(skip)

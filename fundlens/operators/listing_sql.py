@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for listing, profile, bar and file jobs.
+"""Plain-SQL statements (DuckDB dialect) of the listing, profile, bar and file jobs.
 
 Each constant states one job's result as plain SQL over the landed tables,
 registered as views under their own names; the tests compare the Spark jobs

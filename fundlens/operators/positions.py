@@ -94,7 +94,7 @@ def overwritten_positions(resolved: DataFrame) -> DataFrame:
 
 
 def position_change(rows: DataFrame) -> DataFrame:
-    """Curator-read rows with a number in ``cur``; ``change = cur - prev``,
+    """Headerless-read rows with a number in ``cur``; ``change = cur - prev``,
     or ``cur`` when ``prev`` is null."""
     return rows.where(F.col("cur").isNotNull()).withColumn(
         "change", F.col("cur") - F.coalesce(F.col("prev"), F.lit(0.0))

@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) for the file-reading and consensus jobs.
+r"""Plain-SQL statements (DuckDB dialect) of the file-reading and consensus jobs.
 
 Each constant states one job's result as plain SQL over the landed tables,
 registered as views under their own names.  The tests run these in DuckDB
@@ -342,7 +342,7 @@ def _canonical(col: str) -> str:
     return f"regexp_replace({s}, '(?i)^(?:ltd.|ltd*|limited)$', '')"
 
 
-CURATOR_CTES = FILE_CTES + rf""",
+HEADERLESS_CTES = FILE_CTES + rf""",
 pre AS (SELECT * FROM recs WHERE pos >= 4),
 pre_width AS (
   SELECT period, fund_ord, arg_min(len(cells), pos) AS width FROM pre GROUP BY period, fund_ord
@@ -403,18 +403,18 @@ exact AS (
   LEFT JOIN master_keys k ON k.key = m.name
 )"""
 
-SKIP_PREAMBLE_SQL = _with(CURATOR_CTES, """
+SKIP_PREAMBLE_SQL = _with(HEADERLESS_CTES, """
 SELECT period, fund_ord, fund_name, row_ord, raw_name, holding, cur, prev FROM curated""")
-POSITION_CHANGE_SQL = _with(CURATOR_CTES, """
+POSITION_CHANGE_SQL = _with(HEADERLESS_CTES, """
 SELECT period, fund_ord, row_ord, raw_name, cur, prev, change FROM changed""")
-CANONICALISE_NAMES_SQL = _with(CURATOR_CTES, "SELECT raw_name, name FROM canon")
-APPLY_ALIASES_SQL = _with(CURATOR_CTES, "SELECT name, aliased FROM fold")
-KEEP_FIRST_POSITION_SQL = _with(CURATOR_CTES, """
+CANONICALISE_NAMES_SQL = _with(HEADERLESS_CTES, "SELECT raw_name, name FROM canon")
+APPLY_ALIASES_SQL = _with(HEADERLESS_CTES, "SELECT name, aliased FROM fold")
+KEEP_FIRST_POSITION_SQL = _with(HEADERLESS_CTES, """
 SELECT period, fund_ord, name, row_ord, holding, change FROM first_rows""")
-MERGE_CASE_VARIANTS_SQL = _with(CURATOR_CTES, """
+MERGE_CASE_VARIANTS_SQL = _with(HEADERLESS_CTES, """
 SELECT period, name, fund_ord, row_ord, holding, change FROM merged""")
-MATCH_EXACT_SQL = _with(CURATOR_CTES, "SELECT name, symbol FROM exact")
-NAME_CHANGE_MATRIX_SQL = _with(CURATOR_CTES, """
+MATCH_EXACT_SQL = _with(HEADERLESS_CTES, "SELECT name, symbol FROM exact")
+NAME_CHANGE_MATRIX_SQL = _with(HEADERLESS_CTES, """
 SELECT m.period, m.name, m.fund_ord, f.fund_name, m.change, e.symbol
 FROM merged m JOIN funds f USING (fund_ord) LEFT JOIN exact e USING (name)""")
 

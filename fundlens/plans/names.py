@@ -41,13 +41,13 @@ class NameMatrices:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """Curator-read rows: ``period, fund_ord, fund_name, row_ord,
+        """Headerless-read rows: ``period, fund_ord, fund_name, row_ord,
         raw_name, holding, cur, prev``."""
         return self.file_read.skip_preamble()
 
     @cached_property
     def canonical(self) -> DataFrame:
-        """``raw_name, name`` for every distinct curator-read raw name."""
+        """``raw_name, name`` for every distinct headerless-read raw name."""
         return self.rows.select("raw_name").distinct().withColumn(
             "name", canonical_name(F.col("raw_name"))
         )

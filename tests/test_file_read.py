@@ -15,6 +15,7 @@ FEB = dt.date(2026, 2, 1)
 T0 = dt.datetime(2026, 2, 3, 10, 0, 0)
 T1 = dt.datetime(2026, 2, 6, 10, 0, 0)
 
+# The funds, file lines and holdings below are made up for the test.
 MANIFEST = [
     (1, "Alpha Fund"),
     (2, "Beta/Gamma Fund"),

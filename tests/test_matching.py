@@ -39,6 +39,7 @@ def test_lcs_bit_parallel_equals_dynamic_program():
         assert lcs_length(a, b) == lcs_dp(a, b)
 
 
+# Company names in these tests are generated or made up for the test.
 def _listing(spark, rows):
     return spark.createDataFrame(rows, "listing_ord bigint, symbol string, company_name string")
 
