@@ -185,3 +185,34 @@ def test_fund_breakdown_maps_sum_to_totals(spark, data_root):
         assert abs(sum(m["holdings"].values()) - tot["total_holdings"]) < 1e-6
         assert abs(sum(m["movements"].values()) - tot["total_movement"]) < 1e-6
         assert abs(sum(m["scores"].values()) - tot["total_score"]) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_jobs_meet_their_error_bounds(spark, data_root, folder):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from fundlens import catalog
+
+    d = os.path.join(data_root, folder)
+    est = {(r.period, r.fund_ord): r.distinct_names_est
+           for r in catalog.approx_distinct_names(spark, d).collect()}
+    exact = {(r.period, r.fund_ord): r.n for r in catalog.disclosure_ingest(spark, d)
+             .groupBy("period", "fund_ord").agg(F.count_distinct("raw_name").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    errs = [abs(est[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errs) <= 0.15
+    assert sum(e > 0.05 for e in errs) <= 0.05 * len(errs)
+    assert all(est[k] == exact[k] for k in exact if exact[k] < 100)
+
+    values = {}
+    for r in catalog.score_movement(spark, d).where("holding > 0").select("period", "holding").collect():
+        values.setdefault(r.period, []).append(r.holding)
+    for r in catalog.approx_position_quantiles(spark, d).collect():
+        v = sorted(values[r.period])
+        n = len(v)
+        assert r.n_positions == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(v) if x == got]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
