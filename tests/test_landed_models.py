@@ -216,3 +216,53 @@ def test_approximate_jobs_meet_their_error_bounds(spark, data_root, folder):
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quote_jobs_follow_the_latest_page(spark, data_root, folder):
+    from fundlens import catalog
+
+    d = os.path.join(data_root, folder)
+    pages = Tables(spark, d).quote_pages.collect()
+    by_url = {}
+    for p in pages:
+        by_url.setdefault(p["url"], []).append(p)
+    latest = {u: max(ps, key=lambda p: (p["fetched_at"], p["fetch_id"])) for u, ps in by_url.items()}
+    report = catalog.consensus_report(spark, d).collect()
+
+    def url(symbol):
+        return f"https://quotes.example.test/company/{symbol}/"
+
+    enriched = {(r["period"], r["symbol"]): (r["current_price"], r["high_52w"], r["low_52w"])
+                for r in catalog.quote_enrichment(spark, d).collect()}
+    assert len(enriched) == len(report)
+    for r in report:
+        page = latest.get(url(r["symbol"]))
+        want = (None, None, None) if page is None else quote_model(page["status"], page["html"])
+        assert enriched[(r["period"], r["symbol"])] == want
+
+    coverage = {r["symbol"]: (r["fetches"], r["latest_status"], r["outcome"])
+                for r in catalog.quote_coverage(spark, d).collect()}
+    for symbol in {r["symbol"] for r in report}:
+        page = latest.get(url(symbol))
+        if page is None:
+            want = (0, None, "no_page")
+        else:
+            status = page["status"]
+            price = quote_model(status, page["html"])[0]
+            outcome = ("timeout" if status is None else "rate_limited" if status == 429
+                       else "priced" if price is not None else "error_status" if status != 200
+                       else "no_price")
+            want = (len(by_url[url(symbol)]), status, outcome)
+        assert coverage[symbol] == want, symbol
+
+    positions = {(r["period"], r["symbol"]): (r["range_position"], r["pct_below_high"])
+                 for r in catalog.price_range_position(spark, d).collect()}
+    expected = {}
+    for key, (price, high, low) in enriched.items():
+        if None not in (price, high, low) and high > low:
+            expected[key] = ((price - low) / (high - low), None if high == 0 else 100.0 * (high - price) / high)
+    assert positions.keys() == expected.keys()
+    for key, (rp, pb) in expected.items():
+        assert abs(positions[key][0] - rp) < 1e-12
+        assert (pb is None and positions[key][1] is None) or abs(positions[key][1] - pb) < 1e-9
