@@ -192,7 +192,7 @@ def _prefix_tokens(strings: DataFrame, id_col: str, freq: DataFrame, threshold:
     ranked = toks.join(lengths, id_col).withColumn("r", F.row_number().over(order))
     return ranked.where(
         (F.col("t_min") > 0) & (F.col("r") <= F.col("l") - F.col("t_min"))
-    ).select(id_col, "gram", "k")
+    ).select(id_col, "gram", "k", "l")
 
 
 def _band_pairs(short: DataFrame, short_id: str, other: DataFrame, other_id: str,
@@ -231,8 +231,10 @@ def fuzzy_candidates(labels: DataFrame, keys: DataFrame, threshold: int = 85) ->
         .agg(F.count(F.lit(1)).alias("freq"))
     )
     name_pre = _prefix_tokens(names, "name", freq, threshold)
-    cand_pre = _prefix_tokens(cands, "key", freq, threshold)
-    by_gram = name_pre.join(cand_pre, ["gram", "k"]).select("name", "key")
+    cand_pre = _prefix_tokens(cands, "key", freq, threshold).withColumnRenamed("l", "lk")
+    # Pairs whose lengths alone rule out the threshold never leave the join.
+    fits = 200 * F.least("l", "lk") >= threshold * (F.col("l") + F.col("lk"))
+    by_gram = name_pre.join(cand_pre, ["gram", "k"]).where(fits).select("name", "key")
     by_equal = names.join(cands, "s").select("name", "key")
     by_band = _band_pairs(names, "name", cands, "key", threshold)
     by_band_rev = _band_pairs(cands, "key", names, "name", threshold).select("name", "key")
