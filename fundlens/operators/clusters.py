@@ -1,12 +1,12 @@
-"""Connected components of names linked through shared keys.
-
-Names are linked through key nodes (a name key, a cleaned name, a symbol)
-rather than to each other, so a key shared by many names adds one edge per
-name, never one per pair.  Components are found by min-label propagation:
-each key takes the smallest label of its names, each name the smallest
-label of its keys, until nothing changes.  Every round's labels are written
-to the checkpoint folder, so the plan stays short and a lost executor
-costs only the current round.
+"""Connected components of linked rows, and clusters of name spellings.
+
+Components are found by random contraction: in every round each node hooks
+onto the neighbour of smallest random rank, and the edges are rewritten
+between the hooked nodes.  Chains, stars and cliques all shrink by a
+constant factor per round, so the rounds grow with the logarithm of the
+number of nodes and the loop runs until no edge is left.  Every round is
+written to the checkpoint folder, so the plan stays short and a lost
+executor costs only the current round.
 """
 
 from __future__ import annotations
@@ -17,24 +17,52 @@ from pyspark.sql import functions as F
 from fundlens.session import materialize
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``node, component`` over a bipartite ``node, key`` edge list; the
-    component id is the smallest node of the component."""
-    edges = materialize(edges.select("node", "key").distinct(), "cc-edges")
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("kl"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("kl", F.col("label"))).alias("label"),
-            (F.col("kl") < F.col("label")).alias("changed"),
-        )
-        updated = materialize(updated, "cc-labels")
-        labels = updated.select("node", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the edge list ``a, b``; the
+    component id is the smallest node of the component.
+
+    Repeated edges, loops and edges in either direction are all allowed; an
+    edge with a null end is ignored.  An empty edge list gives no rows.
+    """
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    labels = materialize(
+        edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        .withColumn("root", F.col("node")), "cc-labels")
+    live = materialize(edges.where("a <> b").select("a", "b").distinct(), "cc-edges")
+    turn = 0
+    while not live.isEmpty():
+        turn += 1
+
+        def rank(col: str):
+            return F.struct(F.xxhash64(F.col(col), F.lit(turn)), F.col(col))
+
+        both = live.select("a", "b").union(live.select("b", "a"))
+        hooks = materialize(
+            both.groupBy("a").agg(F.min(rank("b")).alias("best"))
+            .select(F.col("a").alias("old"),
+                    F.when(F.col("best") < rank("a"), F.col("best.b"))
+                    .otherwise(F.col("a")).alias("new")),
+            "cc-hooks")
+        labels = materialize(
+            labels.join(hooks, labels["root"] == hooks["old"], "left")
+            .select("node", F.coalesce("new", "root").alias("root")), "cc-labels")
+        live = materialize(
+            live.join(hooks.select(F.col("old").alias("a"), F.col("new").alias("a2")), "a")
+            .join(hooks.select(F.col("old").alias("b"), F.col("new").alias("b2")), "b")
+            .where("a2 <> b2")
+            .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
+            .distinct(), "cc-edges")
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "root").select("node", "component")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` over a ``node, key`` list: nodes that share a key
+    are linked, through the key's smallest node, so a key shared by many
+    nodes adds one edge per node, never one per pair."""
+    firsts = links.groupBy("key").agg(F.min("node").alias("b"))
+    return component_labels(
+        links.join(firsts, "key").select(F.col("node").alias("a"), "b"))
 
 
 def name_variant_clusters(raw: DataFrame) -> DataFrame:
