@@ -41,7 +41,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    model = fit(docs.where(_fold() != 0).join(labels, "doc_id"))
+    model = fit(docs, labels.where(_fold() != 0))
     return docs.select(
         "doc_id", (_fold() == 0).alias("held_out"), quality_score(model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

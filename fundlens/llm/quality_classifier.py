@@ -110,20 +110,24 @@ def fit_logistic(margins: np.ndarray, good: np.ndarray, weights: np.ndarray) ->
     return float(beta[0]), float(beta[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality",
-        per_class: int = 4000) -> Model:
-    """Fit the model on at most ``per_class`` rows of each class."""
-    table = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+        label: str = "quality", per_class: int = 4000) -> Model:
+    """Fit the model on at most ``per_class`` labelled rows of each class.
+
+    The sample is drawn from the narrow label table, so only its few rows
+    travel, and each text is read where it lies.
+    """
+    table = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in table.groupBy("label").count().collect()}
-    rows, good = [], []
-    for value in (0, 1):
-        chosen = table.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(per_class)
-        found = chosen.select(_packed_ngrams("text").alias("grams")).collect()
-        rows += [np.frombuffer(r["grams"], np.int32) for r in found]
-        good += [bool(value)] * len(found)
+    bad, good = (
+        table.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(per_class)
+        for value in (0, 1))
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
+        F.broadcast(bad.union(good)), "key").select("label", _packed_ngrams("text").alias("grams")).collect()
+    rows = [np.frombuffer(r["grams"], np.int32) for r in found]
+    good = np.array([r["label"] for r in found], bool)
     n_bad, n_good = totals.get(0, 0), totals.get(1, 0)
-    good = np.array(good, bool)
-    if not n_bad or not n_good:
+    if good.all() or not good.any():
         share = (n_good + 0.5) / (n_bad + n_good + 1)
         return Model(np.zeros(1 << BITS), 0.0, 1.0, float(np.log(share / (1 - share))))
     ratios = log_count_ratios(rows, good)
