@@ -41,6 +41,8 @@ BACK = 3
 DIVERSITY = 1.2
 MEDOIDS = 8
 AUDITED = 200
+#: Hits whose neighbours are looked at together.
+EXPANDED = 8192
 
 
 def padded(lists: list[np.ndarray]) -> np.ndarray:
@@ -125,17 +127,24 @@ def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray,
         fresh[live, :width] = np.take_along_axis(todo, top, 1)
         score[live, width:], fresh[live, width:] = -3.0, False
         live = live[fresh[live].any(1)]
-    row, node = np.nonzero(hits)
-    while len(row):  # expand the hits until they have no new neighbours in range
+    todo = [np.flatnonzero(hits)]
+    while todo:  # expand the hits until they have no new neighbours in range
+        cells = todo.pop()
+        if len(cells) > EXPANDED:
+            todo += np.array_split(cells, -(-len(cells) // EXPANDED))
+            continue
+        row, node = cells // n, cells % n
         near = graph[node]
-        row, near = np.repeat(row, near.shape[1]), near.ravel()
-        new = (near >= 0) & ~seen[row, near]
-        cell = np.unique(row[new] * n + near[new])
-        row, node = cell // n, cell % n
+        row = np.repeat(row, near.shape[1])
+        new = near.ravel() >= 0
+        cells = np.unique((row * n + near.ravel())[new])
+        cells = cells[~seen.ravel()[cells]]
+        row, node = cells // n, cells % n
         seen[row, node] = True
         inside = np.einsum("kd,kd->k", points[node], queries[row]) >= least
-        row, node = row[inside], node[inside]
-        hits[row, node] = True
+        hits[row[inside], node[inside]] = True
+        if inside.any():
+            todo.append(cells[inside])
     return hits
 
 
