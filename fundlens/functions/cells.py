@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # One cell per match: a double-quoted cell (quotes doubled inside) or plain
 # text up to the next comma.  Every match starts with the comma that a
-# leading comma added to the line provides, so no match is empty.
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# leading comma added to the line provides, so no match is empty.  Possessive
+# repeats keep the matcher from recursing, however long a quoted cell is.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # Cell texts that count as missing, besides the empty string.
 NULL_MARKERS = ("NA", "N/A", "null", "NaN", "None")

@@ -45,11 +45,16 @@ def enrich_with_quotes(report: DataFrame, pages: DataFrame,
     """Every report row, plus the quote fields of its symbol's latest page.
 
     Only the latest fetch of each page is parsed; a report row without a
-    usable page keeps null quote fields.
+    usable page keeps null quote fields.  A report that has quote columns
+    already keeps their values wherever its page gives none.
     """
     latest = extract_quotes(latest_pages(pages).select("fetch_id", "url", "status", "html"))
     keyed = report.withColumn("url", F.format_string(url_template, F.col("symbol")))
-    return keyed.join(latest.drop("fetch_id"), "url", "left").drop("url")
+    had = [c for c in QUOTE_COLUMNS if c in report.columns]
+    joined = keyed.withColumnsRenamed({c: f"old_{c}" for c in had}).join(
+        latest.drop("fetch_id"), "url", "left")
+    return joined.withColumns({c: F.coalesce(c, f"old_{c}") for c in had}).select(
+        *[c for c in report.columns if c not in had], *QUOTE_COLUMNS)
 
 
 def quote_coverage(symbols: DataFrame, pages: DataFrame,

@@ -2,8 +2,8 @@
 
 Landed lines are appended to a raw store partitioned by period and landing
 batch.  After each landing, only the periods it touched are recomputed from
-the store, and those period partitions of the output table are replaced
-(dynamic partition overwrite); other periods stay untouched.  Writing a
+the store, and those period partitions of the output table are replaced,
+also where nothing is left of them; other periods stay untouched.  Writing a
 batch twice overwrites the same partitions, and outputs are recomputed
 rather than incremented, so a restart after a stop never double counts.
 """
@@ -15,16 +15,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.session import materialize
 from fundlens.sources.tables import SCHEMAS
 
 
-def _overwrite_periods(df: DataFrame, path: str) -> None:
+def overwrite_periods(df: DataFrame, path: str, periods: list) -> None:
+    """Replace the months ``periods`` of the table at ``path`` by ``df``.
+
+    A month that ``df`` has no rows for is overwritten with an empty
+    partition, so what an earlier landing put there doesn't stay.
+    """
+    rows = materialize(df, "months")
     (
-        df.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
     )
+    filled = {r["period"] for r in rows.select("period").distinct().collect()}
+    for period in set(periods) - filled:
+        rows.limit(0).drop("period").write.mode("overwrite").parquet(f"{path}/period={period}")
 
 
 class PeriodStore:
@@ -60,7 +70,7 @@ class PeriodStore:
         if not periods:
             return periods
         for path, rows in self.outputs(self.lines(periods)).items():
-            _overwrite_periods(rows, path)
+            overwrite_periods(rows, path, periods)
         return periods
 
 

@@ -17,19 +17,14 @@ from fundlens.operators.profiles import build_security_master, profile_gaps
 from fundlens.operators.quotes import enrich_with_quotes, latest_pages
 from fundlens.plans.consensus import Consensus
 from fundlens.plans.exports import CSV_OPTIONS, write_report, write_wide_by_period
+from fundlens.plans.history import overwrite_periods
 from fundlens.plans.names import NameMatrices
 from fundlens.sources.disclosures import missing_fund_files
 from fundlens.sources.manifest import read_fund_manifest
 
 
-def _write_by_period(df: DataFrame, path: str) -> None:
-    """Parquet partitioned by month; only the months present are replaced."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(path)
-    )
+def _months(lines: DataFrame) -> list:
+    return [r["period"] for r in lines.select("period").distinct().collect()]
 
 
 def run_disclosure_ingest(manifest: DataFrame, lines: DataFrame, out_dir: str) -> dict:
@@ -46,9 +41,10 @@ def run_disclosure_ingest(manifest: DataFrame, lines: DataFrame, out_dir: str) -
         "quarantine": f"{out_dir}/quarantine",
         "missing_files": f"{out_dir}/missing_files",
     }
-    _write_by_period(read.holdings(), paths["holdings"])
-    _write_by_period(read.quarantine(), paths["quarantine"])
-    _write_by_period(missing_fund_files(manifest, lines), paths["missing_files"])
+    months = _months(lines)
+    overwrite_periods(read.holdings(), paths["holdings"], months)
+    overwrite_periods(read.quarantine(), paths["quarantine"], months)
+    overwrite_periods(missing_fund_files(manifest, lines), paths["missing_files"], months)
     return paths
 
 
@@ -74,7 +70,7 @@ def run_consensus(manifest: DataFrame, lines: DataFrame, listing: DataFrame,
     write_report(c.report_with_order, paths["report"])
     write_wide_by_period(c.matrix("holding"), row_cols, "holding", names, paths["holdings_matrix"])
     write_wide_by_period(c.matrix("movement"), row_cols, "movement", names, paths["movement_matrix"])
-    _write_by_period(c.unresolved(), paths["unresolved"])
+    overwrite_periods(c.unresolved(), paths["unresolved"], _months(lines))
     return paths
 
 

@@ -99,8 +99,10 @@ def scan_lines(manifest: DataFrame, lines: DataFrame,
     pos, record_no, line``.  ``copies`` may pass in :func:`fund_copies`.
     """
     copies = fund_copies(manifest, lines) if copies is None else copies
-    used = lines.join(copies, ["file_name", "period", "landed_at"])
-    return number_lines(used).select(
+    # Two funds may expect the same file, so a copy is numbered before its
+    # funds are attached.
+    used = lines.select(*COPY_KEY, "line_no", "line").join(copies.select(*COPY_KEY).distinct(), COPY_KEY)
+    return number_lines(used).join(copies, COPY_KEY).select(
         "period", "fund_ord", "fund_name", "file_name", "landed_at",
         "line_no", "pos", "record_no", "line",
     )
