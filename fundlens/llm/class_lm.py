@@ -195,7 +195,7 @@ def exchange_classes(pairs: DataFrame, frequent: Frequent, classes: int) -> tupl
         after = class_transitions(pairs, proposed, size)
         gain, turn = likelihood(after) - value, turn + 1
         # Both halves of the words had their turn when two rounds gained little.
-        idle = idle + 1 if gain < 0.002 * abs(value) else 0
+        idle = idle + 1 if gain <= 0.002 * abs(value) else 0
         if gain > 0:
             current, table, value = proposed, after, value + gain
     return current, table
