@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.operators import layout, positions as pos
+from fundlens.operators import layout, positions as pos, trends
 from fundlens.operators.matching import (
     match_prefix as _match_prefix,
     prefix_index as _prefix_index,
@@ -609,3 +609,41 @@ def name_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold.withColumn("matrix", F.lit("holding")).unionByName(
         change.withColumn("matrix", F.lit("change")), allowMissingColumns=True
     )
+
+
+# --------------------------------------------------------------- trends ---
+
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records cut off from a fund's file by an incomplete row, and why."""
+    t = Tables(spark, data_dir)
+    return layout.FileRead(t.fund_manifest, t.disclosure_lines).cut_records()
+
+
+def fund_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund and month, the share of its portfolio bought and sold."""
+    t = Tables(spark, data_dir)
+    rows = layout.FileRead(t.fund_manifest, t.disclosure_lines).holdings_of_two_months()
+    return trends.fund_turnover(pos.live_scored_positions(rows, t.excluded_names))
+
+
+def consensus_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security, its months among the 20 largest consensus weights."""
+    return trends.consensus_stability(_consensus(spark, data_dir).report)
+
+
+def sector_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's consensus weights and scores by sector."""
+    return trends.sector_consensus(
+        _consensus(spark, data_dir).report, Tables(spark, data_dir).vendor_profiles)
+
+
+def fund_style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund, how much of its portfolio stayed since the month before."""
+    return trends.fund_style_drift(_consensus(spark, data_dir).positions)
+
+
+def unresolved_name_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names without a prefix match: their months, and their other match."""
+    c = _consensus(spark, data_dir)
+    return trends.unresolved_name_trend(
+        c.scored, c.matches.where(F.col("symbol").isNull()), matcher_agreement(spark, data_dir))

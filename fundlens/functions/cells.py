@@ -56,8 +56,15 @@ def first_missing(cells: Column) -> Column:
     return F.when(hit == 0, F.size(cells)).otherwise(hit - 1).cast("int")
 
 
-def plain_number(text: Column) -> Column:
-    """The text as a double when it is a plain decimal number, else null."""
+def plain_number(text: Column, thousands: bool = False) -> Column:
+    """The text as a double when it is a plain decimal number, else null.
+
+    With ``thousands``, commas that set off groups of digits are read too:
+    ``1,200`` and ``12,00,000`` are numbers, ``1,2`` is not.
+    """
+    if thousands:
+        grouped = text.rlike(r"(?U)^\s*[+-]?\d{1,3}(?:,\d{2,3})*,\d{3}(?:\.\d*)?\s*$")
+        text = F.when(grouped, F.replace(text, F.lit(","), F.lit(""))).otherwise(text)
     stripped = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     return F.when(text.rlike(PLAIN_NUMBER), stripped.try_cast("double"))
 

@@ -26,6 +26,21 @@ def name_key(name: Column) -> Column:
     return F.upper(s)
 
 
+def canonical_words(name: Column, rule_array: Column | None = None) -> Column:
+    """Like :func:`canonical_name`, but suffix and alias rules see words.
+
+    In order: drop a leading ``EQ`` that is a word of its own; drop a last
+    word ``Ltd`` or ``Limited``; apply the alias rules, if given; delete
+    everything but ASCII letters and digits.  So ``EQUINOX`` stays whole and
+    ``Elm Ltd.`` becomes ``Elm``.
+    """
+    s = F.regexp_replace(name, r"(?iU)^EQ(?:\s*\(RTS-PP\)|(?=\s|-))", "")
+    s = F.regexp_replace(s, r"(?iU)\s+(?:ltd|limited)\.?\s*$", "")
+    if rule_array is not None:
+        s = apply_alias_array(s, rule_array)
+    return F.regexp_replace(s, r"[^A-Za-z0-9]", "")
+
+
 def canonical_name(name: Column) -> Column:
     """Case-preserving alphanumeric name with the legal-suffix rule applied.
 

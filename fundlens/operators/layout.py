@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.cells import cell, csv_cells, first_missing, plain_number
+from fundlens.functions.cells import cell, csv_cells, first_missing, is_missing, plain_number
 from fundlens.session import broadcast_if_small, materialize
 from fundlens.sources.disclosures import fund_copies, scan_lines
 
@@ -59,16 +59,19 @@ def header_layout(copies: DataFrame, recs: DataFrame) -> DataFrame:
     )
 
 
-def holding_columns(df: DataFrame, row_ord: str) -> DataFrame:
-    """Cells 0, 1, 2 and 4 as raw_name, holding, cur and prev."""
+def holding_columns(df: DataFrame, row_ord: str, thousands: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cells 0, 1, 2 and 4 as raw_name, holding, cur and prev; ``thousands``
+    reads numbers with thousands separators too."""
     cells = F.col("cells")
     return df.select(
         "period", "fund_ord", "fund_name",
         F.col(row_ord).alias("row_ord"),
         cell(cells, 0).alias("raw_name"),
-        plain_number(cell(cells, 1)).alias("holding"),
-        plain_number(cell(cells, 2)).alias("cur"),
-        plain_number(cell(cells, 4)).alias("prev"),
+        plain_number(cell(cells, 1), thousands).alias("holding"),
+        plain_number(cell(cells, 2), thousands).alias("cur"),
+        plain_number(cell(cells, 4), thousands).alias("prev"),
+        *keep,
     )
 
 
@@ -119,9 +122,24 @@ class FileRead:
             F.col("stop_record").isNull() | (F.col("record_no") < F.col("stop_record"))
         )
 
-    def holdings(self) -> DataFrame:
+    def holdings(self, thousands: bool = False) -> DataFrame:
         """One validated row per kept body record; ``row_ord`` is the record."""
-        return holding_columns(self.kept, "record_no")
+        return holding_columns(self.kept, "record_no", thousands)
+
+    def holdings_of_two_months(self) -> DataFrame:
+        """:meth:`holdings` with ``last_holding``, the position's percentage
+        of assets in the month before."""
+        last = self.kept.withColumn("last_holding", plain_number(cell(F.col("cells"), 3)))
+        return holding_columns(last, "record_no", keep=("last_holding",))
+
+    def cut_records(self) -> DataFrame:
+        """Every body record that an incomplete one cut off, once per file."""
+        first = F.col("record_no") == F.col("stop_record")
+        blank = F.forall(F.slice("cells", 1, F.greatest("width", F.lit(0))), is_missing)
+        reason = F.when(first & blank, "blank_row").when(first, "incomplete_row").otherwise("after_end")
+        return self._body().where(F.col("record_no") >= F.col("stop_record")).select(
+            "period", "file_name", "record_no", "landed_at", "line_no", "line", reason.alias("reason")
+        ).dropDuplicates(["period", "file_name", "record_no"])
 
     def quarantine(self) -> DataFrame:
         """Records cut off by an incomplete row, with file and reason."""

@@ -34,6 +34,12 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def latest_sectors(profiles: DataFrame) -> DataFrame:
+    """``vendor_symbol, sector`` from each symbol's latest fetch."""
+    latest = profiles.groupBy("vendor_symbol").agg(F.max_by("payload", "fetched_at").alias("payload"))
+    return latest.select("vendor_symbol", _string_field(F.try_parse_json("payload"), "sector").alias("sector"))
+
+
 def _with_profiles(listing: DataFrame, profiles: DataFrame, suffix: str) -> DataFrame:
     symbols = filter_symbols(listing)
     keyed = symbols.withColumn("vendor_symbol", F.concat("symbol", F.lit(suffix)))
