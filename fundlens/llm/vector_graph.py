@@ -6,8 +6,9 @@ different directions, and a vector's lists from all its shards are united.
 Every vector then queries the shards nearest to it: a greedy search walks
 from the shard's medoids towards the query, and what it finds within range is
 expanded until no neighbour of a hit is a hit.  All links are verified by
-cosine in double precision.  A fixed sample of vectors is compared with all
-others to audit recall, and the search widens until enough is found.
+cosine in double precision.  Sampled vectors are compared with all others to
+audit recall, each counting alike whether its group is large or small, and the
+search widens until enough is found.
 
 Only counts and component roots leave a search, never all pairs of a dense
 group.  Shard centres are at most ``MAX_CENTRES`` sampled vectors per label,
@@ -41,6 +42,10 @@ BACK = 3
 DIVERSITY = 1.2
 MEDOIDS = 8
 AUDITED = 200
+#: Vectors drawn at a time, and at most, to find so many with few links.
+DRAWN = 2000
+MOST_DRAWN = 20_000
+FEW_LINKS = 5
 #: Hits whose neighbours are looked at together.
 EXPANDED = 8192
 
@@ -219,22 +224,48 @@ def link_counts(visited: DataFrame, graph: DataFrame, least: float, width: int)
         searched, "id long, links long, root long")
 
 
-def audit(vectors: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of a sample's links, by comparison with all vectors, that the
-    search counted."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
+def true_links(vectors: DataFrame, sample: pd.DataFrame, least: float) -> DataFrame:
+    """``id, n_true``: links of the sampled vectors, by comparison with all."""
     units, labels, ids = _matrix(sample["unit"]), sample["label"].to_numpy(), sample["id"].to_numpy()
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        true = np.zeros(len(ids), np.int64)
         for batch in batches:
-            near = units @ _matrix(batch["unit"]).T >= least
-            near &= (labels[:, None] == batch["label"].to_numpy()) & (ids[:, None] != batch["id"].to_numpy())
-            yield pd.DataFrame({"id": ids, "true": near.sum(1)})
-
-    row = vectors.mapInPandas(compared, "id long, true long").groupBy("id").agg(
-        F.sum("true").alias("true")).join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").agg(
-        F.sum("true").alias("true"), F.sum(F.least("links", "true")).alias("got")).first()
-    return (row["got"] or 0) / row["true"] if row["true"] else 1.0
+            others = _matrix(batch["unit"]).T
+            for start in range(0, len(ids), 250):
+                part = slice(start, start + 250)
+                near = units[part] @ others >= least
+                near &= labels[part, None] == batch["label"].to_numpy()
+                near &= ids[part, None] != batch["id"].to_numpy()
+                true[part] += near.sum(1)
+        yield pd.DataFrame({"id": ids, "n_true": true})
+
+    return vectors.mapInPandas(compared, "id long, n_true long").groupBy("id").agg(
+        F.sum("n_true").alias("n_true"))
+
+
+def audit(vectors: DataFrame, found: DataFrame, least: float) -> float:
+    """Share of its links that the search counted for a vector, on average
+    over sampled vectors that have any; the lower of the averages over all of
+    them and over those with few links, which are harder to find.
+
+    Vectors are drawn until ``AUDITED`` with few links are among them, or
+    ``MOST_DRAWN`` in all.
+    """
+    drawn = vectors.withColumn("turn", F.xxhash64("id"))
+    counted = found.groupBy("id").agg(F.sum("links").alias("links"))
+    shares, few, n = [], [], 0
+    while len(few) < AUDITED and n < MOST_DRAWN:
+        sample = drawn.orderBy("turn", "id").limit(DRAWN).toPandas()
+        if sample.empty:
+            break
+        n += len(sample)
+        drawn = drawn.where(F.col("turn") > int(sample["turn"].max()))
+        for row in true_links(vectors, sample, least).where("n_true > 0").join(counted, "id", "left").collect():
+            shares.append(min(row["links"] or 0, row["n_true"]) / row["n_true"])
+            if row["n_true"] <= FEW_LINKS:
+                few.append(shares[-1])
+    return float(min(np.mean(part) if part else 1.0 for part in (shares, few)))
 
 
 def linked_vectors(table: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding",
