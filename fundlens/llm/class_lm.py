@@ -169,6 +169,12 @@ def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray,
     return scores.argmax(1)
 
 
+def has_turn(ids: np.ndarray, turn: int) -> np.ndarray:
+    """Which words may move: one half and then the other, so that neighbours
+    don't swap."""
+    return ((ids * 2654435761 >> 7) + turn) % 2 == 0
+
+
 def exchange_classes(pairs: DataFrame, frequent: Frequent, classes: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of every node, and the class transitions."""
     size, nodes = classes + 1, len(frequent.ids) + 1
@@ -185,9 +191,7 @@ def exchange_classes(pairs: DataFrame, frequent: Frequent, classes: int) -> tupl
             cell = (group["side"].to_numpy(np.int64) * len(ids) + row) * size + current[group["other"]]
             near = np.bincount(cell, group["n"], 2 * len(ids) * size).reshape(2, len(ids), size)
             best = best_classes(near[0], near[1], current[ids], table)
-            # Half the words move at a time, so that neighbours don't swap.
-            moves = (ids * 2654435761 + turn * 40503 >> 7) % 2 == 0
-            return pd.DataFrame({"node": ids, "class": np.where(moves, best, current[ids])})
+            return pd.DataFrame({"node": ids, "class": np.where(has_turn(ids, turn), best, current[ids])})
 
         found = sides.groupBy("block").applyInPandas(move, "node int, class int").toPandas()
         proposed = current.copy()
