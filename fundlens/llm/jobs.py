@@ -130,3 +130,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     from fundlens.llm.vector_graph import linked_vectors
 
     return linked_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("key", "vec_id")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which
+    terms set each source apart."""
+    from fundlens.llm import source_divergence as audit
+
+    return audit.source_divergence(_table(spark, folder, "documents"))
