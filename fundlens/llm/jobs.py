@@ -138,3 +138,15 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     from fundlens.llm import source_divergence as audit
 
     return audit.source_divergence(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's values on the 32 strongest components, scaled to
+    variance 1, one row per vector and component."""
+    from fundlens.llm.whitening import fit_whitening, whiten
+
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = whiten(vectors, fit_whitening(vectors))
+    return found.select("vec_id", "white.n", F.col("white.deviation").cast("long").alias("deviation"),
+                        F.explode("white.components").alias("c")).select(
+        "vec_id", "c.component", "n", "deviation", "c.whitened", "c.explained", "c.identity_error")
