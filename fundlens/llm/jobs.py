@@ -150,3 +150,18 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("vec_id", "white.n", F.col("white.deviation").cast("long").alias("deviation"),
                         F.explode("white.components").alias("c")).select(
         "vec_id", "c.component", "n", "deviation", "c.whitened", "c.explained", "c.identity_error")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record in seekable WARC files, as read back."""
+    from fundlens.llm.web_archive import read_archive, write_archive
+
+    files, prefix = scratch_path(spark, "archive"), "urn:page:"
+    write_archive(_table(spark, folder, "pages"), files, prefix=prefix)
+
+    def page(name: str) -> Column:
+        return F.expr(f"try_cast(substring({name}, {len(prefix) + 1}) as long)")
+
+    return read_archive(spark, files).select(
+        page("record").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), page("repeats").alias("refers_to"))
