@@ -105,8 +105,9 @@ def _most_frequent(vocabulary: DataFrame, most: int) -> int:
 def hash_vocabulary(vocabulary: DataFrame) -> dict[str, perfect_hash.TermIndex]:
     """The perfect hashes of each language's terms, built in shards by Spark
     and gathered here; the caller bounds their number."""
-    shards = vocabulary.groupBy("lang").agg(
-        F.ceil(F.count("*") / SHARD_TERMS).cast("long").alias("n_shards"))
+    # Written, so that Spark knows how small it is and deals terms by shard.
+    shards = materialize(vocabulary.groupBy("lang").agg(
+        F.ceil(F.count("*") / SHARD_TERMS).cast("long").alias("n_shards")), "hash-shards")
 
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
         moves, places = perfect_hash.build(rows["hash"].to_numpy().view(np.uint64))
@@ -194,9 +195,10 @@ def _compare(texts: DataFrame, vocabulary: DataFrame, counts: DataFrame, top_ter
         texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
         .fillna(0, "total"), "term-groups")
     terms = vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms"))
-    langs = groups.groupBy("lang").agg(F.count("*").alias("n_sources")).join(terms, "lang", "left").fillna(
-        0, "n_terms").withColumn(
-        "blocks", F.greatest(F.lit(1), F.ceil(F.col("n_terms") * F.col("n_sources") / _CELLS)))
+    langs = materialize(
+        groups.groupBy("lang").agg(F.count("*").alias("n_sources")).join(terms, "lang", "left")
+        .fillna(0, "n_terms").withColumn(
+            "blocks", F.greatest(F.lit(1), F.ceil(F.col("n_terms") * F.col("n_sources") / _CELLS))), "term-blocks")
     blocked = counts.join(langs, "lang").select(
         "lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "source", "term", "n")
     every = groups.join(langs, "lang").select(
