@@ -647,3 +647,35 @@ def unresolved_name_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _consensus(spark, data_dir)
     return trends.unresolved_name_trend(
         c.scored, c.matches.where(F.col("symbol").isNull()), matcher_agreement(spark, data_dir))
+
+
+# ------------------------------------------------------- past and future ---
+
+def _written_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fundlens.plans.vintages import consensus_vintages, write_vintages
+    from fundlens.session import scratch_path
+
+    t = Tables(spark, data_dir)
+    path = scratch_path(spark, "vintages")
+    found = consensus_vintages(t.fund_manifest, t.disclosure_lines, t.listed_securities, t.excluded_names)
+    write_vintages(found, path)
+    return spark.read.schema(found.schema).parquet(path).select(found.columns)
+
+
+def consensus_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's report as it stood at each month start."""
+    return _written_vintages(spark, data_dir)
+
+
+def consensus_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns of a portfolio at the consensus weights known then."""
+    from fundlens.operators.backtest import consensus_backtest as backtest
+
+    return backtest(_written_vintages(spark, data_dir), Tables(spark, data_dir).daily_bars)
+
+
+def quote_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with the last value that any landed page gave each quote."""
+    from fundlens.operators.quotes import refresh_quotes
+
+    return refresh_quotes(_consensus(spark, data_dir).report, Tables(spark, data_dir).quote_pages)

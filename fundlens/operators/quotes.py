@@ -57,6 +57,30 @@ def enrich_with_quotes(report: DataFrame, pages: DataFrame,
         *[c for c in report.columns if c not in had], *QUOTE_COLUMNS)
 
 
+def refresh_quotes(report: DataFrame, pages: DataFrame, url_template: str = URL_TEMPLATE) -> DataFrame:
+    """Apply ``pages`` in the order they were fetched to the quotes of
+    ``report``; each value stays until a later page gives another.
+
+    The report may come with or without quote columns and ``quoted_at``, the
+    time of the last page that gave a value, so later pages can be applied to
+    what an earlier run wrote.  Pages shrink to their values before any
+    shuffle.
+    """
+    order = ["fetched_at", "fetch_id"]
+    values = pages.select("url", *order, F.when(_parsable(), extract_quote(F.col("html"))).alias("q")).select(
+        "url", *order, *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLUMNS]
+    ).where(F.coalesce(*QUOTE_COLUMNS).isNotNull())
+    new = values.groupBy("url").agg(
+        F.max("fetched_at").alias("quoted_at"),
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct(*order, c)))[c].alias(c) for c in QUOTE_COLUMNS])
+    columns = [*QUOTE_COLUMNS, "quoted_at"]
+    had = [c for c in columns if c in report.columns]
+    joined = report.withColumn("url", F.format_string(url_template, F.col("symbol"))).withColumnsRenamed(
+        {c: f"old_{c}" for c in had}).join(new, "url", "left")
+    return joined.withColumns({c: F.coalesce(c, f"old_{c}") for c in had}).select(
+        *[c for c in report.columns if c not in had], *columns)
+
+
 def quote_coverage(symbols: DataFrame, pages: DataFrame,
                    url_template: str = URL_TEMPLATE) -> DataFrame:
     """Why each symbol has, or lacks, a usable quote."""

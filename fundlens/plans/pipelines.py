@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.layout import FileRead
 from fundlens.operators.profiles import build_security_master, profile_gaps
-from fundlens.operators.quotes import enrich_with_quotes, latest_pages
+from fundlens.operators.quotes import enrich_with_quotes, latest_pages, refresh_quotes
 from fundlens.plans.consensus import Consensus
 from fundlens.plans.exports import CSV_OPTIONS, write_report, write_wide_by_period
 from fundlens.plans.history import overwrite_periods
@@ -107,6 +107,15 @@ def run_quote_enrichment(report: DataFrame, pages: DataFrame, out_dir: str) -> d
     return {"report": path, "rate_limited": skipped["rate_limited"], "timed_out": skipped["timed_out"]}
 
 
+def run_quote_refresh(report: DataFrame, pages: DataFrame, out_dir: str) -> dict:
+    """Apply newly landed pages to a report's quotes and write it as a table
+    by month.  To go on later, read that table and pass it in as ``report``;
+    it may be the one in ``out_dir``."""
+    path = f"{out_dir}/report_with_latest_quotes"
+    overwrite_periods(refresh_quotes(report, pages), path, [])
+    return {"report": path}
+
+
 def run_security_master(listing: DataFrame, profiles: DataFrame, out_dir: str) -> dict:
     """The symbol-to-company-name master as a headed CSV, with how many
     symbols had no profile or an unreadable one."""
