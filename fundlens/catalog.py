@@ -679,3 +679,13 @@ def quote_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundlens.operators.quotes import refresh_quotes
 
     return refresh_quotes(_consensus(spark, data_dir).report, Tables(spark, data_dir).quote_pages)
+
+
+def publish_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every month's report and matrices and list the files' columns."""
+    from fundlens.plans.month_files import file_columns, publish_month_files as publish
+    from fundlens.session import scratch_path
+
+    t, path = Tables(spark, data_dir), scratch_path(spark, "month-files")
+    publish(t.fund_manifest, t.disclosure_lines, t.listed_securities, t.excluded_names, t.alias_rules, path)
+    return file_columns(spark, path)

@@ -72,3 +72,17 @@ def plain_number(text: Column, thousands: bool = False) -> Column:
 def cell(cells: Column, index: int) -> Column:
     """Cell ``index`` (0-based), null when the row is shorter."""
     return F.get(cells, index)
+
+
+def csv_fields(line: Column) -> Column:
+    """:func:`csv_cells` with null for a cell that is empty and not quoted."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    return F.transform(raw, lambda c: F.when(c != "", _unquote(c)))
+
+
+def csv_text(value: Column) -> Column:
+    """A value as the text of one CSV cell, quoted where it must be; null is
+    an empty cell and the empty string ``""``."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when((text == "") | text.rlike('[",\r\n]'), quoted).otherwise(text), F.lit(""))
