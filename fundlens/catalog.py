@@ -689,3 +689,19 @@ def publish_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
     t, path = Tables(spark, data_dir), scratch_path(spark, "month-files")
     publish(t.fund_manifest, t.disclosure_lines, t.listed_securities, t.excluded_names, t.alias_rules, path)
     return file_columns(spark, path)
+
+
+# ------------------------------------------------------- funds together ---
+
+def co_bought_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of securities that many funds bought in the same month."""
+    from fundlens.operators.co_bought import co_bought_groups as groups
+
+    return groups(_consensus(spark, data_dir).positions)
+
+
+def fund_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds ranked by how far others enter the same securities after them."""
+    from fundlens.operators.lead_lag import fund_lead_lag as rank
+
+    return rank(_consensus(spark, data_dir).positions)
