@@ -705,3 +705,19 @@ def fund_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundlens.operators.lead_lag import fund_lead_lag as rank
 
     return rank(_consensus(spark, data_dir).positions)
+
+
+# -------------------------------------------------------- price history ---
+
+def similar_price_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten securities whose prices moved most like each one's."""
+    from fundlens.operators.price_paths import similar_price_paths as similar
+
+    return similar(Tables(spark, data_dir).daily_bars)
+
+
+def price_adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each security's adjusted prices changed, and by what factor."""
+    from fundlens.operators.adjustments import price_adjustment_events as events
+
+    return events(Tables(spark, data_dir).daily_bars)
