@@ -13,13 +13,14 @@ are not yet in one component are then compared with each other.  Any link
 left out runs between documents of one component, so components are exact.
 
 The order puts shingles that many documents share last.  Counts for it come
-from every document, over a fixed fraction of all shingles chosen by hash;
-only those above ``FREQUENT_SHARE`` of the total are sent to tasks, at most
-one over that share.  The order decides speed alone, never which links exist.
-
-Null, empty and blank texts have no shingles and link with nothing.  Texts of
-one to four words are one shingle.  Rows that share a key are one document in
-the result's components.
+from all shingles of every document, less those that only one document of a
+batch holds; only those above ``FREQUENT_SHARE`` of the total are sent to
+tasks, at most one over that share.  The order decides speed alone, never which
+links exist.
+
+Null, empty and blank texts have no shingles and link with nothing, also where
+other rows share their key.  Texts of one to four words are one shingle.  Rows that share a key are one document in
+the result's components, and join whatever their texts link to.
 """
 
 from __future__ import annotations
@@ -39,9 +40,6 @@ from fundlens.session import materialize
 WIDTH = 5
 PERCENT = 80
 FREQUENT_SHARE = 1e-6
-#: Shingles whose hash is in the lowest tenths are counted.
-COUNTED = 0.4
-_LIMIT = np.uint64(int(COUNTED * 2**64))
 _FACTORS = [np.uint64(f) for f in (
     0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
@@ -77,28 +75,27 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         shingles = Shingler()
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
-            low = [s[:np.searchsorted(s, _LIMIT)] for s in sets]
-            found, n = np.unique(np.concatenate(low), return_counts=True)
-            yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
+            found, n = np.unique(np.concatenate(sets), return_counts=True)
+            yield pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1], "all": 0})
+            yield pd.DataFrame({"shingle": [None], "n": [0], "all": [sum(map(len, sets))]})
 
     counts = materialize(
-        docs.select("text").mapInPandas(counted, "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1"), "shingle-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.where(F.col("n") >= FREQUENT_SHARE * total).toPandas()
+        docs.select("text").mapInPandas(counted, "shingle long, n long, all long")
+        .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("all").alias("all")), "shingle-counts")
+    total = counts.where("shingle is null").agg(F.sum("all")).first()[0] or 0
+    top = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= FREQUENT_SHARE * total)).toPandas()
     hashes = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], top["n"].to_numpy(np.int64)[order]
 
 
 def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The part of a set that any similar set must meet, rarest first:
-    counted shingles that few share, then uncounted ones, then frequent ones
-    by their count."""
-    weight = (shingles >= _LIMIT).astype(np.int64)
+    """The part of a set that any similar set must meet: shingles that few
+    share first, then frequent ones by their count."""
+    weight = np.zeros(len(shingles), np.int64)
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        weight = np.where(frequent[place] == shingles, counts[place] + 1, weight)
+        weight = np.where(frequent[place] == shingles, counts[place], weight)
     size = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
     return shingles[np.lexsort((shingles, weight))[:size]]
 
@@ -108,11 +105,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     equal sets), ``group`` (equal for equal prefixes and sizes), ``prefix``."""
     frequent, counts = frequent_shingles(docs)
 
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n long, set_id long, group long, prefix array<long>")
+    def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingles = Shingler()
-        for batch in batches:
+        for texts in batches:
             rows = []
-            for text in batch["text"]:
+            for text in texts:
                 found = shingles(text)
                 if not len(found):
                     rows.append((0, None, None, []))
@@ -121,13 +119,10 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 rows.append((
                     len(found), xxh3_64_intdigest(found.tobytes()) >> 1,
                     xxh3_64_intdigest(first.tobytes(), seed=len(found)) >> 1, first.view(np.int64)))
-            yield batch[["key", "version"]].join(
-                pd.DataFrame(rows, index=batch.index, columns=["n", "set_id", "group", "prefix"])
-                .astype({"set_id": "Int64", "group": "Int64"}))
+            yield pd.DataFrame(rows, columns=["n", "set_id", "group", "prefix"], dtype=object).astype(
+                {"n": "int64", "set_id": "Int64", "group": "Int64"})
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInPandas(
-        described, f"key {kind}, version long, n long, set_id long, group long, prefix array<long>")
+    return docs.select("key", "version", described("text").alias("s")).select("key", "version", "s.*")
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -150,14 +145,20 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         .select("set_id", "text").dropDuplicates(["set_id"]), "shingle-texts")
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles, last, one = Shingler(), None, None
+        shingles, recent = Shingler(), {}
+
+        def known(set_id: int, text: str) -> np.ndarray:
+            if set_id not in recent:
+                if len(recent) > 256:
+                    recent.clear()
+                recent[set_id] = shingles(text)
+            return recent[set_id]
+
         for batch in batches:
             keep = []
-            for a, text, other in zip(batch["a"], batch["text_a"], batch["text_b"], strict=True):
-                if a != last:
-                    last, one = a, shingles(text)
-                two = shingles(other)
-                both = len(one) + len(two) - len(np.union1d(one, two))
+            for a, b, text, other in zip(*(batch[c] for c in ("a", "b", "text_a", "text_b")), strict=True):
+                one, two = known(a, text), known(b, other)
+                both = len(np.intersect1d(one, two, assume_unique=True))
                 keep.append(both * (100 + PERCENT) >= PERCENT * (len(one) + len(two)))
             yield batch.loc[keep, ["a", "b"]]
 
@@ -218,7 +219,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     final = component_labels(links).select(F.col("node").alias("set_id"), "component")
     by_set = sets.select("key", "n", "set_id").join(final, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    # Keys joined through their sets; a repeated key joins all its sets.
+    # A key of several rows joins the components of all its sets.
+    joined = by_set.where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.min("component").alias("a"), F.collect_set("component").alias("b")).where(F.size("b") > 1)
+    merged = component_labels(joined.select("a", F.explode("b").alias("b"))).select(
+        F.col("node").alias("component"), F.col("component").alias("merged"))
+    by_set = by_set.join(merged, "component", "left").withColumn(
+        "component", F.coalesce("merged", "component")).drop("merged")
     first = by_set.where("component is not null").groupBy("component").agg(F.min("key").alias("smallest"))
     return by_set.join(first, "component", "left").select(
         "key", F.col("n").alias("n_shingles"),
