@@ -125,11 +125,21 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("key", "version", described("text").alias("s")).select("key", "version", "s.*")
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Whether sets of these sizes (``n_``) can be similar when the first
-    shingle they share stands at these places (``at_``) of their order."""
-    most = 1 + F.least(F.col(f"n_{a}") - F.col(f"at_{a}"), F.col(f"n_{b}") - F.col(f"at_{b}")) - 1
-    return most * (100 + PERCENT) >= PERCENT * (F.col(f"n_{a}") + F.col(f"n_{b}"))
+def _near_sizes() -> Column:
+    """Whether sets of sizes ``n_a`` and ``n_b`` can be similar at all."""
+    return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
+
+
+def _least_shared() -> Column:
+    """How many shingles the prefixes of two similar sets share at least.
+
+    Up to the end of the prefix that ends first in the common order, whatever
+    the sets share lies in both prefixes; beyond it, that set has only the
+    rest of its shingles.
+    """
+    needed = F.ceil(PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT) - 1e-9)
+    rest = F.ceil(PERCENT * F.greatest("n_a", "n_b") / 100 - 1e-9) - 1
+    return needed - rest
 
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -178,18 +188,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = filled.groupBy("group").agg(
         F.first("n").alias("n"), F.min("set_id").alias("head"), F.first("prefix").alias("prefix"))
     members = materialize(filled.select("group", "set_id", "n").distinct(), "shingle-members")
-    entries = groups.select("head", "group", "n", F.posexplode("prefix").alias("at", "shingle"))
+    entries = groups.select("head", "group", "n", F.explode("prefix").alias("shingle"))
     spread = F.xxhash64("head", F.pmod("shingle", F.lit(4)))
     leaders = entries.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("sharing"),
-        F.min_by(F.struct("head", "n", "at"), spread).alias("lead")).where("sharing > 1")
+        F.min_by(F.struct("head", "n"), spread).alias("lead")).where("sharing > 1")
     shared = materialize(
         entries.join(leaders, "shingle").select(
-            "shingle", "group", F.col("head").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"),
-            F.col("lead.head").alias("b"), F.col("lead.n").alias("n_b"), F.col("lead.at").alias("at_b")),
+            "shingle", "group", F.col("head").alias("a"), F.col("n").alias("n_a"),
+            F.col("lead.head").alias("b"), F.col("lead.n").alias("n_b")),
         "shingle-shared")
     heads = members.groupBy("group").agg(F.min("set_id").alias("b"))
-    stars = shared.where(_may_link("a", "b")).select("a", "b").union(
+    # A group meets a leader in a quarter of their shared shingles or so.  What
+    # is left out here is compared below.
+    stars = shared.where(_near_sizes()).groupBy("a", "n_a", "b", "n_b").count().where(
+        F.col("count") * 8 >= _least_shared()).select("a", "b").union(
         members.join(heads, "group").select(F.col("set_id").alias("a"), "b"))
     links = verified(stars, filled, docs)
 
@@ -199,9 +212,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         members.join(labels, "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id")), "shingle-placed")
     seats = materialize(
-        shared.select("shingle", "group", F.col("at_a").alias("at"))
+        shared.select("shingle", "group", F.lit(False).alias("same"))
         .union(members.groupBy("group").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-               .select("group", "group", F.lit(0)))
+               .select("group", "group", F.lit(True)))
         .join(placed, "group"), "shingle-seats")
     main = seats.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("apart")
@@ -209,12 +222,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     open_seats = materialize(seats.join(main, "shingle"), "shingle-open")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("shingle", F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"),
-                           F.col("at").alias(f"at_{name}"), F.col("component").alias(f"component_{name}"))
+        return rows.select("shingle", F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("same").alias(f"same_{name}"),
+                           F.col("component").alias(f"component_{name}"), F.col("main").alias(f"main_{name}"))
 
+    # Each shared shingle counts once for a pair; members of a group share all.
+    once = (F.col("component_b") == F.col("main_b")) | (F.col("a") < F.col("b"))
     across = side(open_seats.where("component <> main"), "a").join(side(open_seats, "b"), "shingle").where(
-        F.col("component_a") != F.col("component_b")).where(_may_link("a", "b"))
-    links = links.union(verified(across.select("a", "b"), filled, docs))
+        (F.col("component_a") != F.col("component_b")) & once & _near_sizes()).groupBy(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.count("*").alias("shared"), F.max("same_a").alias("same"),
+        F.min("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
+    links = links.union(verified(
+        across.where(F.col("same") | (F.col("shared") >= _least_shared())).select("a", "b"), filled, docs))
 
     final = component_labels(links).select(F.col("node").alias("set_id"), "component")
     by_set = sets.select("key", "n", "set_id").join(final, "set_id", "left").withColumn(
