@@ -34,7 +34,7 @@ from fundlens.session import materialize
 
 MIN_SHARE = 1e-5
 CLASSES = 64
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Words of the prior distribution added to each class's transitions.
 PRIOR_TOKENS = 5.0
 _END = 0
@@ -211,7 +211,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     probability under single words (``base_score``) and under classes
     (``score``).  Rows where ``train`` holds teach the model."""
     chunks = materialize(chunk_texts(docs.select(
-        F.col(key).alias("key"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).alias("text"))),
+        F.col(key).cast("string").alias("key"), F.coalesce(train, F.lit(False)).alias("train"),
+        F.col(text).alias("text"))),
         "lm-chunks")
     spread = chunk_words(chunks)
     counts = materialize(spread.groupBy("word").agg(F.sum("n").alias("total")), "lm-counts")
@@ -252,5 +253,5 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     kind = docs.schema[key].dataType.simpleString()
     return chunks.select("chunk", "words", "codes", "lengths", "train", "keys").join(
         answers, "chunk", "left").mapInPandas(
-        scored, f"key {kind}, train boolean, n_tokens long, n_known long, train_tokens long,"
-                " base_score double, score double")
+        scored, "key string, train boolean, n_tokens long, n_known long, train_tokens long,"
+                " base_score double, score double").withColumn("key", F.col("key").cast(kind))

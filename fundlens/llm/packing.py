@@ -202,5 +202,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every piece of every document, and its place in a sequence."""
-    pieces = materialize(cut_pieces(docs, tokenizer, capacity, end_id, key, text), "pieces")
-    return pack(pieces, capacity)
+    # As text, since pandas would round large keys beside a null one.
+    texts = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
+    pieces = materialize(cut_pieces(texts, tokenizer, capacity, end_id, "key", "text"), "pieces")
+    return pack(pieces, capacity).withColumn("key", F.col("key").cast(docs.schema[key].dataType))

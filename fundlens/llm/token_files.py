@@ -26,13 +26,15 @@ from fundlens.llm import range_coder
 from fundlens.llm.tokens import WordEncoder
 
 #: Ids after which a segment closes.
-SEGMENT = 1 << 21
+SEGMENT = 1 << 20
 _TEXTS = 256
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
                  key: str = "doc_id", text: str = "text") -> None:
-    """Write all texts' ids, each followed by ``end_id``, in key order."""
+    """Write all texts' ids, each followed by ``end_id``, in key order.  Keys
+    pass through Python as text, since pandas would round large ones beside a
+    null one."""
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, number, part = WordEncoder(tokenizer), 0, 0
         keys, lengths, ids = [], [], []
@@ -59,9 +61,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     kind = docs.schema[key].dataType.simpleString()
     docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange(
         "key").sortWithinPartitions("key", F.xxhash64("text")).withColumn(
-        "part", F.spark_partition_id()).mapInPandas(
-        segments, f"part int, number int, keys array<{kind}>, lengths array<long>,"
-                  " n_ids long, ids binary").write.parquet(folder)
+        "part", F.spark_partition_id()).withColumn("key", F.col("key").cast("string")).mapInPandas(
+        segments, "part int, number int, keys array<string>, lengths array<long>,"
+                  " n_ids long, ids binary").withColumn(
+        "keys", F.col("keys").cast(f"array<{kind}>")).write.parquet(folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +89,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored.select(
         "part", "number", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("offset"))
-    return stored.mapInPandas(
-        decoded, f"part int, number int, key {kind}, inside long, n_tokens long, ids_crc32 long"
-    ).join(offsets, ["part", "number"]).select(
+    return stored.withColumn("keys", F.col("keys").cast("array<string>")).mapInPandas(
+        decoded, "part int, number int, key string, inside long, n_tokens long, ids_crc32 long"
+    ).withColumn("key", F.col("key").cast(kind)).join(offsets, ["part", "number"]).select(
         "key", (F.col("offset") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 _RUN_OF_SPACE = re.compile(r"\s\s")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _ENDS = (".", ",")
-_MAX_WORDS = 1_000_000
+_MAX_WORDS = 400_000
 
 
 class WordEncoder:
@@ -23,12 +23,12 @@ class WordEncoder:
     Such a tokenizer never merges across a single space, so the ids of a text
     are the ids of its words in turn, each with its leading space.  Words
     repeat far more often than not, which makes this many times faster than
-    encoding whole texts.  Special tokens in a text are ordinary characters.
+    encoding whole texts.  A special token written out in a text becomes its id,
+    as it does in a plain call of the tokenizer.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self._forget()
 
     def _forget(self) -> None:
