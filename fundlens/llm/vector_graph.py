@@ -10,10 +10,13 @@ cosine in double precision.  Sampled vectors are compared with all others to
 audit recall, each counting alike whether its group is large or small, and the
 search widens until enough is found.
 
-Only counts and component roots leave a search, never all pairs of a dense
-group.  Shard centres are at most ``MAX_CENTRES`` sampled vectors per label,
-and a shard that holds more than ``SHARD`` vectors, such as a large family of
-copies, is cut into parts that every query of the shard visits.
+Equal vectors are searched as one, and each counts in the end.  Only counts
+and component roots leave a search, never all pairs of a dense group.  A link
+counts at both of its ends; and since links never leave a component, those of
+up to ``RECOUNTED`` different vectors are counted anew by comparing all their
+members.  Shard centres are at most ``MAX_CENTRES`` sampled vectors per label,
+and a shard that holds more than ``SHARD`` vectors is cut into parts that
+every query of the shard visits.
 
 Vectors that are null, zero or hold null or non-finite components link with
 nothing, and neither do those without a label.  Rows that repeat an id count
@@ -48,6 +51,8 @@ MOST_DRAWN = 20_000
 FEW_LINKS = 5
 #: Hits whose neighbours are looked at together.
 EXPANDED = 8192
+#: Different vectors of a component whose links are counted by comparing all.
+RECOUNTED = 2000
 
 
 def padded(lists: list[np.ndarray]) -> np.ndarray:
@@ -171,7 +176,7 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def near_shards(vectors: DataFrame, centres: dict[str, np.ndarray], visits: int) -> DataFrame:
-    """``label, shard, rank, id, unit``: each vector's nearest shards."""
+    """``label, shard, rank, id, copies, unit``: each vector's nearest shards."""
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, rows in batch.groupby("label"):
@@ -180,9 +185,9 @@ def near_shards(vectors: DataFrame, centres: dict[str, np.ndarray], visits: int)
                 wide = shards.shape[1]
                 yield rows.loc[rows.index.repeat(wide)].assign(
                     shard=shards.ravel(), rank=np.tile(np.arange(wide), len(rows)))[
-                    ["label", "shard", "rank", "id", "unit"]]
+                    ["label", "shard", "rank", "id", "copies", "unit"]]
 
-    return vectors.mapInPandas(placed, "label string, shard int, rank int, id long, unit array<double>")
+    return vectors.mapInPandas(placed, "label string, shard int, rank int, id long, copies long, unit array<double>")
 
 
 def _build(group: pd.DataFrame) -> pd.DataFrame:
@@ -191,25 +196,37 @@ def _build(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def link_counts(visited: DataFrame, graph: DataFrame, least: float, width: int) -> DataFrame:
-    """``id, links, root``: links to the vectors at home in each shard, and
-    the smallest id that the links found there lead to."""
+    """``id, links, rows, root``: links found between the visitors of a shard
+    and the vectors at home there, how many rows they lead to, and the smallest
+    id that all links found there lead to.
+
+    Of two linked vectors the one with the larger id looks for the other, and
+    the link counts for both.
+    """
     def searched(group: pd.DataFrame) -> pd.DataFrame:
         ids, number = np.unique(group["id"], return_inverse=True)
         member = group["member"].to_numpy(bool)
         own = number[member]
+        copies = np.zeros(len(ids), np.int64)
+        copies[number] = group["copies"]
         points, home = _matrix(group["unit"][member]), group["rank"].to_numpy()[member] == 0
         place = {i: k for k, i in enumerate(ids[own])}
         lists = [[place[i] for i in near if i in place] for near in group["near"][member]]
         if not len(points):
-            return pd.DataFrame({"id": [], "links": [], "root": []})
+            return pd.DataFrame({"id": [], "links": [], "rows": [], "root": []})
         links = padded(lists)
-        root, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        root = np.arange(len(ids))
+        counts, rows = np.zeros((2, len(ids)), np.int64)
         pairs = []
         for start in range(0, len(group), 1000):
             part = slice(start, start + 1000)
             hits = range_search(points, links, _matrix(group["unit"].iloc[part]), least, width)
             hits &= number[part][:, None] != own
-            counts[number[part]] += (hits & home).sum(1)
+            counted = hits & home & (number[part][:, None] > own)
+            counts[number[part]] += counted.sum(1)
+            counts[own] += counted.sum(0)
+            rows[number[part]] += counted @ copies[own]
+            rows[own] += copies[number[part]] @ counted
             query, point = np.nonzero(hits)
             pairs.append(np.stack([number[part][query], own[point]]))
         a, b = np.concatenate(pairs, axis=1)
@@ -218,10 +235,28 @@ def link_counts(visited: DataFrame, graph: DataFrame, least: float, width: int)
             np.minimum.at(root, a, lower)
             np.minimum.at(root, b, lower)
             root = root[root]
-        return pd.DataFrame({"id": ids, "links": counts, "root": ids[root]})
+        return pd.DataFrame({"id": ids, "links": counts, "rows": rows, "root": ids[root]})
 
     return visited.join(graph, "id", "left").groupBy("label", "shard", "part").applyInPandas(
-        searched, "id long, links long, root long")
+        searched, "id long, links long, rows long, root long")
+
+
+def component_links(members: DataFrame, least: float, groups: int) -> DataFrame:
+    """``id, rows``: rows that each vector links to within its component, from
+    ``component, id, copies, unit``."""
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("component", kind="stable")
+        units, copies = _matrix(group["unit"]), group["copies"].to_numpy()
+        starts = np.unique(group["component"], return_index=True)[1]
+        rows = np.zeros(len(group), np.int64)
+        for start, end in zip(starts, [*starts[1:], len(group)], strict=True):
+            near = units[start:end] @ units[start:end].T >= least
+            np.fill_diagonal(near, False)
+            rows[start:end] = near @ copies[start:end]
+        return pd.DataFrame({"id": group["id"], "rows": rows})
+
+    return members.withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(groups))).groupBy(
+        "bucket").applyInPandas(compared, "id long, rows long")
 
 
 def true_links(vectors: DataFrame, sample: pd.DataFrame, least: float) -> DataFrame:
@@ -272,10 +307,13 @@ def linked_vectors(table: DataFrame, least: float = 0.93, key: str = "vec_id", v
                    label: str = "label", recall: float = 0.97) -> DataFrame:
     """Per id ``key, n_links, component_id, kept``: links at cosine ``least``
     or more, and the smallest id they lead to."""
-    vectors = materialize(usable_vectors(table, key, vector, label), "vectors")
+    usable = materialize(usable_vectors(table, key, vector, label), "vector-rows")
+    vectors = materialize(usable.groupBy("label", "unit").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     every = table.select(F.col(key).cast("long").alias("key")).distinct()
-    centres = {}
+    centres, different = {}, 0
     for row in vectors.groupBy("label").count().collect():
+        different += row["count"]
         wanted = min(MAX_CENTRES, -(-HOMES * row["count"] // SHARD))
         drawn = vectors.where(F.col("label") == row["label"]).orderBy(
             F.xxhash64("id", F.lit(1)), "id").limit(wanted).toPandas()
@@ -302,10 +340,20 @@ def linked_vectors(table: DataFrame, least: float = 0.93, key: str = "vec_id", v
         if got >= recall or (visits >= most and width >= 2 * SHARD):
             break
         visits, width = 2 * visits, 2 * width
-    labels = component_labels(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    return every.join(counts.withColumnRenamed("id", "key"), "key", "left").join(
-        labels.withColumnRenamed("node", "key"), "key", "left").select(
+    labels = materialize(component_labels(
+        found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b"))), "vector-components")
+    small = labels.groupBy("component").count().where(F.col("count") <= RECOUNTED).select("component")
+    exact = component_links(
+        vectors.join(labels.join(small, "component").withColumnRenamed("node", "id"), "id"),
+        least, 1 + different // (2 * RECOUNTED))
+    counts = found.groupBy("id").agg(F.sum("rows").alias("found")).join(exact, "id", "left").join(
+        labels.withColumnRenamed("node", "id"), "id", "left").join(vectors.select("id", "copies"), "id").select(
+        F.col("id").alias("first"), (F.coalesce("rows", "found") + F.col("copies") - 1).alias("links"),
+        F.coalesce("component", "id").alias("component"))
+    repeated = vectors.where("copies > 1").select("label", "unit", F.col("id").alias("first"))
+    later = usable.join(repeated, ["label", "unit"]).where("id <> first").select(F.col("id").alias("key"), "first")
+    return every.join(later, "key", "left").withColumn("first", F.coalesce("first", "key")).join(
+        counts, "first", "left").select(
         "key", F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "key").alias("component_id"),
     ).withColumn("kept", F.col("key").eqNullSafe(F.col("component_id")))
