@@ -4,10 +4,12 @@ Words fall into classes, and a word's probability is that of its class after
 the previous word's class, times that of the word within its class.  Classes
 are found by exchange clustering: every word moves to the class under whose
 neighbours its own neighbours are likeliest, until the likelihood of the
-corpus stops rising.  Words rarer than ``MIN_SHARE`` of all tokens, and words
-never seen, form one class of their own; so at most ``1 / MIN_SHARE`` words
-are ever clustered or sent to tasks, however large the corpus is.  Counts
-cover every training word.
+corpus stops rising.  Words that make up ``MIN_SHARE`` of all tokens or more
+are exchanged in rounds; there are at most ``1 / MIN_SHARE`` of them, so their
+classes fit into every task.  All rarer words seen ``MIN_COUNT`` times then
+move once, by the same rule, and their classes stay in a table that grows with
+the vocabulary.  Words seen less often or never form one class of their own.
+Counts cover every training word.
 
 Texts are read once, into chunks that hold each text as numbers of the
 chunk's own distinct words.  Only those distinct words are exchanged to learn
@@ -30,13 +32,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fundlens.session import materialize
+from fundlens.session import materialize, scratch_path, scratch_scope
 
 MIN_SHARE = 1e-5
+MIN_COUNT = 3
 CLASSES = 64
 CHUNK_BYTES = 4 << 20
 #: Words of the prior distribution added to each class's transitions.
 PRIOR_TOKENS = 5.0
+#: Neighbour counts that one task holds at a time while words move.
+BLOCK_ROWS = 250_000
 _END = 0
 
 
@@ -127,23 +132,54 @@ def count_pairs(chunks: DataFrame, frequent: Frequent) -> DataFrame:
         pairs, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def class_transitions(pairs: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size * size)
-        for batch in batches:
-            cell = classes[batch["a"]].astype(np.int64) * size + classes[batch["b"]]
-            total += np.bincount(cell, batch["n"], size * size)
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+def neighbour_blocks(pairs: DataFrame) -> DataFrame:
+    """Rows of about ``BLOCK_ROWS`` neighbour counts, with all those of a node
+    in one row: ``node``, ``other``, ``n`` and whether the other comes first
+    (``back``).  Node 0 has none of its own."""
+    def packed(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({name: [group[name].to_numpy().tobytes()] for name in ("node", "other", "n", "back")})
+
+    blocks = 1 + 2 * pairs.count() // BLOCK_ROWS
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("other"), "n", F.lit(False).alias("back")).union(
+        pairs.select("b", "a", "n", F.lit(True))).where("node > 0").groupBy(
+        F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block")).applyInPandas(
+        packed, "node binary, other binary, n binary, back binary")
+
+
+def _unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    return (np.frombuffer(row.node, np.int32), np.frombuffer(row.other, np.int32),
+            np.frombuffer(row.n, np.int64), np.frombuffer(row.back, bool))
+
 
-    found = pairs.mapInPandas(summed, "cell long, n double").groupBy("cell").agg(
-        F.sum("n").alias("n")).collect()
+def summed_cells(parts: DataFrame, size: int) -> np.ndarray:
+    """The table of class transitions from its partial ``cell, n`` rows."""
     table = np.zeros(size * size)
-    for row in found:
+    for row in parts.groupBy("cell").agg(F.sum("n").alias("n")).collect():
         table[row["cell"]] = row["n"]
     return table.reshape(size, size)
 
 
+def _cells(total: np.ndarray) -> pd.DataFrame:
+    cells = np.flatnonzero(total)
+    return pd.DataFrame({"cell": cells, "n": total[cells]})
+
+
+def class_transitions(blocks: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+    """How often each class follows each, but for pairs of two 0 nodes."""
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size * size)
+        for batch in batches:
+            for row in batch.itertuples():
+                node, other, n, back = _unpacked(row)
+                first, then = np.where(back, other, node), np.where(back, node, other)
+                once = ~back | (other == 0)  # a pair of two nodes is with both
+                cell = classes[first[once]].astype(np.int64) * size + classes[then[once]]
+                total += np.bincount(cell, n[once], size * size)
+        yield _cells(total)
+
+    return summed_cells(blocks.mapInPandas(summed, "cell long, n double"), size)
+
+
 def likelihood(table: np.ndarray) -> float:
     """Log likelihood of the class sequence beyond that of single classes."""
     expected = np.outer(table.sum(1), table.sum(0)) / max(table.sum(), 1)
@@ -177,26 +213,35 @@ def has_turn(ids: np.ndarray, turn: int) -> np.ndarray:
 
 def exchange_classes(pairs: DataFrame, frequent: Frequent, classes: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of every node, and the class transitions."""
-    size, nodes = classes + 1, len(frequent.ids) + 1
+    size = classes + 1
     rank = np.argsort(np.argsort(-frequent.counts, kind="stable"))
     current = np.concatenate([[0], 1 + rank % classes]).astype(np.int32)
-    table = class_transitions(pairs, current, size)
+    blocks = materialize(neighbour_blocks(pairs), "lm-neighbours")
+    rare = pairs.where("a = 0 and b = 0").agg(F.sum("n")).first()[0] or 0
+
+    def transitions(classes: np.ndarray) -> np.ndarray:
+        table = class_transitions(blocks, classes, size)
+        table[0, 0] += rare
+        return table
+
+    table = transitions(current)
     value, turn, idle = likelihood(table), 0, 0
-    sides = pairs.select(F.col("a").alias("node"), F.col("b").alias("other"), "n", F.lit(0).alias("side")).union(
-        pairs.select("b", "a", "n", F.lit(1))).where("node > 0")
-    sides = materialize(sides.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(1 + nodes // 2000))), "lm-sides")
     while idle < 2:
-        def move(group: pd.DataFrame) -> pd.DataFrame:
-            ids, row = np.unique(group["node"].to_numpy(np.int64), return_inverse=True)
-            cell = (group["side"].to_numpy(np.int64) * len(ids) + row) * size + current[group["other"]]
-            near = np.bincount(cell, group["n"], 2 * len(ids) * size).reshape(2, len(ids), size)
-            best = best_classes(near[0], near[1], current[ids], table)
-            return pd.DataFrame({"node": ids, "class": np.where(has_turn(ids, turn), best, current[ids])})
-
-        found = sides.groupBy("block").applyInPandas(move, "node int, class int").toPandas()
+        def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for packed in batch.itertuples():
+                    node, other, n, back = _unpacked(packed)
+                    ids, row = np.unique(node, return_inverse=True)
+                    cell = (back * len(ids) + row) * size + current[other]
+                    near = np.bincount(cell, n, 2 * len(ids) * size).reshape(2, len(ids), size)
+                    best = best_classes(near[0], near[1], current[ids], table)
+                    moved = has_turn(ids.astype(np.int64), turn) & (best != current[ids])
+                    yield pd.DataFrame({"node": ids[moved], "class": best[moved]})
+
+        found = blocks.mapInPandas(move, "node int, class int").toPandas()
         proposed = current.copy()
         proposed[found["node"]] = found["class"]
-        after = class_transitions(pairs, proposed, size)
+        after = transitions(proposed)
         gain, turn = likelihood(after) - value, turn + 1
         # Both halves of the words had their turn when two rounds gained little.
         idle = idle + 1 if gain <= 0.002 * abs(value) else 0
@@ -205,42 +250,128 @@ def exchange_classes(pairs: DataFrame, frequent: Frequent, classes: int) -> tupl
     return current, table
 
 
+def rare_classes(chunks: DataFrame, frequent: Frequent, table: np.ndarray) -> DataFrame:
+    """``word, class`` of the words that are not in ``frequent`` but were seen
+    ``MIN_COUNT`` times in training: the likeliest one by their neighbours."""
+    size = len(table)
+
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                words, codes = np.frombuffer(row.words, np.int64), np.frombuffer(row.codes, np.int32)
+                nodes = frequent.nodes(words)
+                kind = frequent.classes[nodes]
+                now = kind[codes]
+                used = np.repeat(np.asarray(row.train, bool), np.asarray(row.lengths)) & (nodes[codes] == 0)
+                after, before = np.append(now[1:], 0)[used], np.append(kind[:1], now[:-1])[used]
+                start = codes[used].astype(np.int64) * 2 * size
+                cell, n = np.unique(np.concatenate([start + after, start + size + before]), return_counts=True)
+                yield pd.DataFrame({"word": words[cell // (2 * size)], "cell": (cell % (2 * size)).astype(np.int32),
+                                    "n": n})
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            near = np.zeros((len(batch), 2 * size))
+            row = np.repeat(np.arange(len(batch)), batch["cells"].map(len))
+            near[row, np.concatenate([*batch["cells"], []]).astype(np.int64)] = np.concatenate([*batch["counts"], []])
+            best = best_classes(near[:, :size], near[:, size:], np.zeros(len(batch), np.int64), table)
+            yield pd.DataFrame({"word": batch["word"], "class": best})
+
+    # Dealt by word, so that neither grouping shuffles again.
+    return chunks.select("words", "codes", "train", "lengths").mapInPandas(
+        neighbours, "word long, cell int, n long").repartition("word").groupBy("word", "cell").agg(
+        F.sum("n").alias("n")).groupBy("word").agg(
+        F.collect_list("cell").alias("cells"), F.collect_list("n").alias("counts"),
+        F.sum(F.when(F.col("cell") >= size, F.col("n"))).alias("total")).where(
+        F.col("total") >= MIN_COUNT).select("word", "cells", "counts").mapInPandas(chosen, "word long, class int")
+
+
+def class_texts(chunks: DataFrame, answers: DataFrame, frequent: Frequent) -> DataFrame:
+    """The chunks with the corpus count (``totals``) and the class (``kinds``)
+    of their distinct words in place of the words."""
+    def classed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                words = np.frombuffer(row.words, np.int64)
+                totals, kinds = np.zeros(len(words), np.int64), frequent.classes[frequent.nodes(words)]
+                if row.numbers is not None:
+                    numbers, rare = np.asarray(row.numbers), np.asarray(row.classes)
+                    totals[numbers] = np.asarray(row.found)
+                    kinds[numbers[rare > 0]] = rare[rare > 0]
+                yield pd.DataFrame({
+                    "totals": [totals.tobytes()], "kinds": [kinds.astype(np.int32).tobytes()], "codes": [row.codes],
+                    "lengths": [row.lengths], "train": [row.train], "keys": [row.keys]})
+
+    return chunks.select("chunk", "words", "codes", "lengths", "train", "keys").join(
+        answers, "chunk", "left").mapInPandas(
+        classed, "totals binary, kinds binary, codes binary, lengths array<long>, train array<boolean>,"
+                 " keys array<string>")
+
+
+def text_transitions(texts: DataFrame, size: int) -> np.ndarray:
+    """How often each class follows each in training texts."""
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size * size)
+        for batch in batches:
+            for row in batch.itertuples():
+                kinds = np.frombuffer(row.kinds, np.int32)
+                now = kinds[np.frombuffer(row.codes, np.int32)]
+                used = np.repeat(np.asarray(row.train, bool), np.asarray(row.lengths))
+                total += np.bincount((np.append(kinds[:1], now[:-1]) * size + now)[used], minlength=size * size)
+        yield _cells(total)
+
+    return summed_cells(texts.select("kinds", "codes", "train", "lengths").mapInPandas(
+        summed, "cell long, n double"), size)
+
+
+def class_lift(table: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """By how much each class is likelier after each than by its own share."""
+    smooth = (table + PRIOR_TOKENS * prior) / (table.sum(1, keepdims=True) + PRIOR_TOKENS)
+    return np.divide(smooth, prior, out=np.ones_like(smooth), where=prior > 0)
+
+
 def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text",
                 classes: int = CLASSES) -> DataFrame:
     """Per document ``key, train, n_tokens, n_known, train_tokens``, its log10
     probability under single words (``base_score``) and under classes
     (``score``).  Rows where ``train`` holds teach the model."""
-    chunks = materialize(chunk_texts(docs.select(
-        F.col(key).cast("string").alias("key"), F.coalesce(train, F.lit(False)).alias("train"),
-        F.col(text).alias("text"))),
-        "lm-chunks")
-    spread = chunk_words(chunks)
-    counts = materialize(spread.groupBy("word").agg(F.sum("n").alias("total")), "lm-counts")
-    sums = counts.agg(F.sum("total").alias("tokens"), F.count_if(F.col("total") > 0).alias("words")).first()
-    tokens, vocabulary = sums["tokens"] or 0, sums["words"]
-    top = counts.where((F.col("total") > 0) & (F.col("total") >= MIN_SHARE * tokens)).orderBy("word").toPandas()
-    frequent = Frequent(top["word"].to_numpy(np.int64), top["total"].to_numpy(np.int64), np.empty(0))
-    pairs = materialize(count_pairs(chunks, frequent), "lm-pairs")
-    frequent.classes, table = exchange_classes(pairs, frequent, classes)
-
-    whole = tokens + 0.5 * (vocabulary + 1)
-    prior = np.bincount(frequent.classes[1:], (frequent.counts + 0.5) / whole, classes + 1)
-    prior[0] = max(1 - prior.sum(), 0.5 / whole)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        smooth = (table + PRIOR_TOKENS * prior) / (table.sum(1, keepdims=True) + PRIOR_TOKENS)
-        lift = np.nan_to_num(np.log10(smooth / prior), nan=0.0, neginf=0.0, posinf=0.0)
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "lm-texts")
+    with scratch_scope(spark):
+        chunks = materialize(chunk_texts(docs.select(
+            F.col(key).cast("string").alias("key"), F.coalesce(train, F.lit(False)).alias("train"),
+            F.col(text).alias("text"))),
+            "lm-chunks")
+        spread = chunk_words(chunks)
+        counts = materialize(spread.groupBy("word").agg(F.sum("n").alias("total")).where("total > 0"), "lm-counts")
+        sums = counts.agg(F.sum("total").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
+        tokens, vocabulary = sums["tokens"] or 0, sums["words"]
+        top = counts.where(F.col("total") >= MIN_SHARE * tokens).orderBy("word").toPandas()
+        frequent = Frequent(top["word"].to_numpy(np.int64), top["total"].to_numpy(np.int64), np.empty(0))
+        frequent.classes, table = exchange_classes(
+            materialize(count_pairs(chunks, frequent), "lm-pairs"), frequent, classes)
+        words = materialize(counts.join(rare_classes(chunks, frequent, table), "word", "left").select(
+            "word", "total", F.coalesce("class", F.lit(0)).alias("class")), "lm-classes")
+        whole = tokens + 0.5 * (vocabulary + 1)
+        prior = np.bincount(frequent.classes[1:], (frequent.counts + 0.5) / whole, classes + 1)
+        for row in words.where("class > 0").groupBy("class").agg(F.sum(F.col("total") + 0.5).alias("n")).collect():
+            prior[row["class"]] += row["n"] / whole
+        prior[0] = max(1 - prior.sum(), 0.5 / whole)
+        answers = spread.select("word", "chunk", "number").join(words, "word").groupBy("chunk").agg(
+            F.collect_list("number").alias("numbers"), F.collect_list("total").alias("found"),
+            F.collect_list("class").alias("classes"))
+        class_texts(chunks, answers, frequent).write.parquet(folder)
+    texts = spark.read.parquet(folder)
+    lift = np.log10(class_lift(text_transitions(texts, classes + 1), prior))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                words = np.frombuffer(row.words, np.int64)
-                total = np.zeros(len(words), np.int64)
-                total[np.asarray(row.numbers)] = np.asarray(row.totals)
+                total, kinds = np.frombuffer(row.totals, np.int64), np.frombuffer(row.kinds, np.int32)
                 codes, lengths = np.frombuffer(row.codes, np.int32), np.asarray(row.lengths)
                 starts = np.cumsum(lengths) - lengths
-                kind = frequent.classes[frequent.nodes(words)]
-                now = kind[codes]
-                before = np.concatenate([kind[:1], now[:-1]])
+                now = kinds[codes]
+                before = np.append(kinds[:1], now[:-1])
                 base = np.log10((total + 0.5) / whole)[codes]
                 yield pd.DataFrame({
                     "key": list(row.keys), "train": row.train, "n_tokens": lengths,
@@ -248,10 +379,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                     "train_tokens": tokens, "base_score": np.add.reduceat(base, starts),
                     "score": np.add.reduceat(base + lift[before, now], starts)})
 
-    answers = spread.select("word", "chunk", "number").join(counts.where("total > 0"), "word").groupBy("chunk").agg(
-        F.collect_list("number").alias("numbers"), F.collect_list("total").alias("totals"))
     kind = docs.schema[key].dataType.simpleString()
-    return chunks.select("chunk", "words", "codes", "lengths", "train", "keys").join(
-        answers, "chunk", "left").mapInPandas(
+    return texts.mapInPandas(
         scored, "key string, train boolean, n_tokens long, n_known long, train_tokens long,"
                 " base_score double, score double").withColumn("key", F.col("key").cast(kind))
