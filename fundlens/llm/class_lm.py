@@ -37,7 +37,8 @@ from fundlens.session import materialize, scratch_path, scratch_scope
 MIN_SHARE = 1e-5
 MIN_COUNT = 3
 CLASSES = 64
-CHUNK_BYTES = 4 << 20
+#: Characters of text in a chunk, unless one text is longer.
+CHUNK_LENGTH = 1 << 20
 #: Words of the prior distribution added to each class's transitions.
 PRIOR_TOKENS = 5.0
 #: Neighbour counts that one task holds at a time while words move.
@@ -57,15 +58,15 @@ def chunk_texts(docs: DataFrame) -> DataFrame:
 
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or "").encode().lower() for t in batch["text"]]
-            part = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+            part = np.cumsum([len(t or "") for t in batch["text"]]) // CHUNK_LENGTH
             for _, rows in batch.groupby(part):
-                split = [texts[batch.index.get_loc(i)].split() for i in rows.index]
+                split = [(t or "").encode().lower().split() for t in rows["text"]]
                 flat = list(chain.from_iterable(split))
                 distinct = list(set(flat))
                 number = dict(zip(distinct, range(1, len(distinct) + 1), strict=True))
                 codes = np.fromiter(map(number.__getitem__, flat), np.int32, len(flat))
                 lengths = np.fromiter(map(len, split), np.int64, len(split))
+                del split, flat, number
                 codes = np.insert(codes, np.cumsum(lengths), _END).astype(np.int32)
                 train = rows["train"].to_numpy(bool)
                 counts = np.bincount(codes[np.repeat(train, lengths + 1)], minlength=len(distinct) + 1)
