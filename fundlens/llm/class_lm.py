@@ -28,6 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -50,6 +51,11 @@ def _word_id(word: bytes) -> int:
     return (xxh3_64_intdigest(word) | 1) - (1 << 63)
 
 
+def _codes(row) -> np.ndarray:
+    """The word numbers of a chunk, in two bytes each if they fit."""
+    return np.frombuffer(row.codes, f"<u{len(row.codes) // int(np.sum(row.lengths))}")
+
+
 def chunk_texts(docs: DataFrame) -> DataFrame:
     """``key, train, text`` rows as chunks: ``words`` (ids of the distinct
     words), ``counts`` (their training tokens) and, text after text, the
@@ -71,6 +77,7 @@ def chunk_texts(docs: DataFrame) -> DataFrame:
                 train = rows["train"].to_numpy(bool)
                 counts = np.bincount(codes[np.repeat(train, lengths + 1)], minlength=len(distinct) + 1)
                 words = np.array([_END, *map(_word_id, distinct)], np.int64)
+                codes = codes.astype("<u2" if len(words) <= 1 << 16 else "<u4")
                 yield pd.DataFrame({
                     "chunk": [xxh3_64_intdigest(codes.tobytes() + words.tobytes()) >> 1],
                     "words": [words.tobytes()], "counts": [counts.astype(np.int64).tobytes()],
@@ -121,8 +128,7 @@ def count_pairs(chunks: DataFrame, frequent: Frequent) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 nodes = frequent.nodes(np.frombuffer(row.words, np.int64))
-                codes = np.frombuffer(row.codes, np.int32)
-                now = nodes[codes]
+                now = nodes[_codes(row)]
                 before = np.concatenate([nodes[:1], now[:-1]])
                 used = np.repeat(np.asarray(row.train, bool), np.asarray(row.lengths))
                 pair, n = np.unique((before * size + now)[used], return_counts=True)
@@ -256,19 +262,23 @@ def rare_classes(chunks: DataFrame, frequent: Frequent, table: np.ndarray) -> Da
     ``MIN_COUNT`` times in training: the likeliest one by their neighbours."""
     size = len(table)
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
-                words, codes = np.frombuffer(row.words, np.int64), np.frombuffer(row.codes, np.int32)
+            for row in batch.to_pandas().itertuples():
+                words, codes = np.frombuffer(row.words, np.int64), _codes(row)
                 nodes = frequent.nodes(words)
                 kind = frequent.classes[nodes]
                 now = kind[codes]
                 used = np.repeat(np.asarray(row.train, bool), np.asarray(row.lengths)) & (nodes[codes] == 0)
                 after, before = np.append(now[1:], 0)[used], np.append(kind[:1], now[:-1])[used]
-                start = codes[used].astype(np.int64) * 2 * size
-                cell, n = np.unique(np.concatenate([start + after, start + size + before]), return_counts=True)
-                yield pd.DataFrame({"word": words[cell // (2 * size)], "cell": (cell % (2 * size)).astype(np.int32),
-                                    "n": n})
+                number = np.tile(codes[used], 2)
+                order = np.argsort(number, kind="stable")
+                found, starts = np.unique(number[order], return_index=True)
+                cells = np.concatenate([after, size + before])[order].astype(np.int16)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(words[found]),
+                    pa.ListArray.from_arrays(pa.array(np.append(starts, len(cells)).astype(np.int32)), pa.array(cells)),
+                ], ["word", "cells"])
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -279,32 +289,30 @@ def rare_classes(chunks: DataFrame, frequent: Frequent, table: np.ndarray) -> Da
             yield pd.DataFrame({"word": batch["word"], "class": best})
 
     # Dealt by word, so that neither grouping shuffles again.
-    return chunks.select("words", "codes", "train", "lengths").mapInPandas(
-        neighbours, "word long, cell int, n long").repartition("word").groupBy("word", "cell").agg(
-        F.sum("n").alias("n")).groupBy("word").agg(
+    return chunks.select("words", "codes", "train", "lengths").mapInArrow(
+        neighbours, "word long, cells array<short>").repartition("word").select(
+        "word", F.explode("cells").alias("cell")).groupBy("word", "cell").agg(
+        F.count(F.lit(1)).alias("n")).groupBy("word").agg(
         F.collect_list("cell").alias("cells"), F.collect_list("n").alias("counts"),
         F.sum(F.when(F.col("cell") >= size, F.col("n"))).alias("total")).where(
         F.col("total") >= MIN_COUNT).select("word", "cells", "counts").mapInPandas(chosen, "word long, class int")
 
 
-def class_texts(chunks: DataFrame, answers: DataFrame, frequent: Frequent) -> DataFrame:
+def class_texts(chunks: DataFrame, answers: DataFrame) -> DataFrame:
     """The chunks with the corpus count (``totals``) and the class (``kinds``)
     of their distinct words in place of the words."""
     def classed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                words = np.frombuffer(row.words, np.int64)
-                totals, kinds = np.zeros(len(words), np.int64), frequent.classes[frequent.nodes(words)]
+                totals, kinds = np.zeros((2, int(_codes(row).max()) + 1), np.int64)
                 if row.numbers is not None:
-                    numbers, rare = np.asarray(row.numbers), np.asarray(row.classes)
-                    totals[numbers] = np.asarray(row.found)
-                    kinds[numbers[rare > 0]] = rare[rare > 0]
+                    totals[np.asarray(row.numbers)] = np.asarray(row.found)
+                    kinds[np.asarray(row.numbers)] = np.asarray(row.classes)
                 yield pd.DataFrame({
-                    "totals": [totals.tobytes()], "kinds": [kinds.astype(np.int32).tobytes()], "codes": [row.codes],
+                    "totals": [totals.tobytes()], "kinds": [kinds.astype(np.int16).tobytes()], "codes": [row.codes],
                     "lengths": [row.lengths], "train": [row.train], "keys": [row.keys]})
 
-    return chunks.select("chunk", "words", "codes", "lengths", "train", "keys").join(
-        answers, "chunk", "left").mapInPandas(
+    return chunks.select("chunk", "codes", "lengths", "train", "keys").join(answers, "chunk", "left").mapInPandas(
         classed, "totals binary, kinds binary, codes binary, lengths array<long>, train array<boolean>,"
                  " keys array<string>")
 
@@ -315,8 +323,8 @@ def text_transitions(texts: DataFrame, size: int) -> np.ndarray:
         total = np.zeros(size * size)
         for batch in batches:
             for row in batch.itertuples():
-                kinds = np.frombuffer(row.kinds, np.int32)
-                now = kinds[np.frombuffer(row.codes, np.int32)]
+                kinds = np.frombuffer(row.kinds, np.int16).astype(np.int64)
+                now = kinds[_codes(row)]
                 used = np.repeat(np.asarray(row.train, bool), np.asarray(row.lengths))
                 total += np.bincount((np.append(kinds[:1], now[:-1]) * size + now)[used], minlength=size * size)
         yield _cells(total)
@@ -351,25 +359,27 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         frequent = Frequent(top["word"].to_numpy(np.int64), top["total"].to_numpy(np.int64), np.empty(0))
         frequent.classes, table = exchange_classes(
             materialize(count_pairs(chunks, frequent), "lm-pairs"), frequent, classes)
-        words = materialize(counts.join(rare_classes(chunks, frequent, table), "word", "left").select(
-            "word", "total", F.coalesce("class", F.lit(0)).alias("class")), "lm-classes")
+        known = spark.createDataFrame(
+            pd.DataFrame({"word": frequent.ids, "class": frequent.classes[1:]}), "word long, class int")
+        words = materialize(counts.join(known.union(rare_classes(chunks, frequent, table)), "word", "left").select(
+            "word", "total", F.coalesce("class", F.lit(0)).cast("short").alias("class")), "lm-classes")
         whole = tokens + 0.5 * (vocabulary + 1)
-        prior = np.bincount(frequent.classes[1:], (frequent.counts + 0.5) / whole, classes + 1)
+        prior = np.zeros(classes + 1)
         for row in words.where("class > 0").groupBy("class").agg(F.sum(F.col("total") + 0.5).alias("n")).collect():
-            prior[row["class"]] += row["n"] / whole
+            prior[row["class"]] = row["n"] / whole
         prior[0] = max(1 - prior.sum(), 0.5 / whole)
         answers = spread.select("word", "chunk", "number").join(words, "word").groupBy("chunk").agg(
             F.collect_list("number").alias("numbers"), F.collect_list("total").alias("found"),
             F.collect_list("class").alias("classes"))
-        class_texts(chunks, answers, frequent).write.parquet(folder)
+        class_texts(chunks, answers).write.parquet(folder)
     texts = spark.read.parquet(folder)
     lift = np.log10(class_lift(text_transitions(texts, classes + 1), prior))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                total, kinds = np.frombuffer(row.totals, np.int64), np.frombuffer(row.kinds, np.int32)
-                codes, lengths = np.frombuffer(row.codes, np.int32), np.asarray(row.lengths)
+                total, kinds = np.frombuffer(row.totals, np.int64), np.frombuffer(row.kinds, np.int16)
+                codes, lengths = _codes(row), np.asarray(row.lengths)
                 starts = np.cumsum(lengths) - lengths
                 now = kinds[codes]
                 before = np.append(kinds[:1], now[:-1])
