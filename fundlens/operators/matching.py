@@ -6,7 +6,7 @@ Three resolvers are offered:
   written as an equi-join of each name's prefixes against a prefix index;
 * exact matching of the case-preserving cleaned name (``match_exact``);
 * a top-1 similarity join by token-sort ratio (``match_fuzzy``), made
-  scalable by lossless prefix filtering on character-bigram occurrences.
+  scalable by comparing letter counts of whole blocks of names first.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.lcs import lcs_length_udf
+from fundlens.functions.lcs import similar_strings
 from fundlens.functions.names import canonical_name, name_key, token_sorted, with_aliases
 from fundlens.session import materialize
 
@@ -141,135 +141,43 @@ def match_exact(labels: DataFrame, keys: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- fuzzy ---
 
-def _bigram_tokens(df: DataFrame, id_col: str) -> DataFrame:
-    """Bigram occurrences ``(id, gram, k)`` of the token-sorted string ``s``;
-    ``k`` numbers repeated bigrams so multiset overlap becomes set overlap."""
-    grams = df.where(F.length("s") >= 2).select(
-        id_col,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.length("s") - 1),
-                lambda i: F.col("s").substr(i, F.lit(2)),
-            )
-        ).alias("gram"),
-    )
-    counted = grams.groupBy(id_col, "gram").agg(F.count(F.lit(1)).alias("c"))
-    return counted.select(id_col, "gram", F.explode(F.sequence(F.lit(1), F.col("c"))).alias("k"))
-
-
-def _min_overlap(threshold: int) -> Column:
-    """Lower bound on shared bigram occurrences with any acceptable partner,
-    for a string whose length is in column ``l``.
-
-    With S = len a + len b, acceptance needs LCS >= T*S/200, and two strings
-    with LCS L share at least 3L - S - 1 bigram occurrences.  The partner is
-    at least ceil(T*l/(200-T)) long, which bounds S from below.  Integer
-    arithmetic keeps the bound exact.
-    """
-    t = threshold
-    s_min = f"(l + ({t} * l + {199 - t}) div {200 - t})"
-    num = f"({3 * t - 200} * {s_min} - 200)"
-    return F.expr(f"CASE WHEN {num} <= 0 THEN 0 ELSE ({num} + 199) div 200 END")
-
-
-def _partner_lengths(threshold: int) -> Column:
-    """Every partner length that can pass the length bound, for column ``l``."""
-    t = threshold
-    return F.sequence(
-        F.expr(f"({t} * l + {199 - t}) div {200 - t}"),
-        F.expr(f"({200 - t} * l) div {t}"),
-    )
+# Strings packed into one row; two rows are compared at a time.
+STRINGS_PER_BLOCK = 4096
 
 
-def _prefix_tokens(strings: DataFrame, id_col: str, freq: DataFrame, threshold: int) -> DataFrame:
-    """Each string's rarest bigram occurrences, enough that any acceptable
-    pair shares at least one of them (prefix filtering)."""
-    toks = _bigram_tokens(strings, id_col).join(freq, ["gram", "k"])
-    lengths = strings.select(id_col, F.length("s").alias("l")).withColumn(
-        "t_min", _min_overlap(threshold)
-    )
-    order = Window.partitionBy(id_col).orderBy("freq", "gram", "k")
-    ranked = toks.join(lengths, id_col).withColumn("r", F.row_number().over(order))
-    return ranked.where(
-        (F.col("t_min") > 0) & (F.col("r") <= F.col("l") - F.col("t_min"))
-    ).select(id_col, "gram", "k", "l")
-
-
-def _band_pairs(short: DataFrame, short_id: str, other: DataFrame, other_id: str,
-                threshold: int) -> DataFrame:
-    """Pairs of each too-short string with every string of an acceptable
-    length on the other side; short strings are few, being short."""
-    wanted = short.withColumn("l", F.length("s")).where(_min_overlap(threshold) <= 0).select(
-        short_id, F.explode(_partner_lengths(threshold)).alias("l")
-    )
-    sized = other.select(other_id, F.length("s").alias("l"))
-    return wanted.join(sized, "l").select(short_id, other_id)
+def _string_blocks(strings: DataFrame, column: str) -> DataFrame:
+    """The distinct strings ``s`` in arrays of about ``STRINGS_PER_BLOCK``,
+    each in a partition of its own."""
+    distinct = materialize(strings.select("s").where(F.col("s").isNotNull()).distinct(), "fuzzy-strings")
+    blocks = distinct.count() // STRINGS_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64("s"), F.lit(blocks)).alias("block")
+    return distinct.select(block, "s").repartition(blocks, "block").groupBy("block").agg(
+        F.collect_list("s").alias(column)).select(column)
 
 
-def fuzzy_candidates(labels: DataFrame, keys: DataFrame, threshold: int = 85) -> DataFrame:
-    """All (name, key) pairs that could reach the threshold, lossless.
+def score_pairs(names: DataFrame, keys: DataFrame, threshold: int = 85) -> DataFrame:
+    """``name, key, match_score`` of every pair whose token-sort ratio meets
+    the threshold.
 
-    Pairs come from three equi-joins: equal token-sorted strings, a shared
-    prefix-filter bigram occurrence, and, for strings too short to filter,
-    a join on every acceptable partner length.
+    Blocks of strings are compared by their letter counts, which rules out
+    nearly all pairs that can't reach the threshold and no others; the rest
+    are scored exactly.  Only the packed strings travel, never pairs.
     """
-    if not (200 / 3 < threshold <= 100 and float(threshold).is_integer()):
-        raise ValueError("threshold must be a whole number in 67..100")
-    threshold = int(threshold)
-    names = materialize(
-        labels.select("name").distinct().withColumn("s", token_sorted(F.col("name"))),
-        "fuzzy-names",
-    )
-    cands = materialize(
-        keys.select("key").distinct().withColumn("s", token_sorted(F.col("key"))),
-        "fuzzy-keys",
-    )
-    freq = (
-        _bigram_tokens(names.withColumnRenamed("name", "id"), "id")
-        .unionByName(_bigram_tokens(cands.withColumnRenamed("key", "id"), "id"))
-        .groupBy("gram", "k")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
-    name_pre = _prefix_tokens(names, "name", freq, threshold)
-    cand_pre = _prefix_tokens(cands, "key", freq, threshold).withColumnRenamed("l", "lk")
-    # Pairs whose lengths alone rule out the threshold never leave the join.
-    fits = 200 * F.least("l", "lk") >= threshold * (F.col("l") + F.col("lk"))
-    by_gram = name_pre.join(cand_pre, ["gram", "k"]).where(fits).select("name", "key")
-    by_equal = names.join(cands, "s").select("name", "key")
-    by_band = _band_pairs(names, "name", cands, "key", threshold)
-    by_band_rev = _band_pairs(cands, "key", names, "name", threshold).select("name", "key")
-    return by_gram.unionByName(by_equal).unionByName(by_band).unionByName(by_band_rev).distinct()
-
-
-def score_pairs(pairs: DataFrame, threshold: int = 85) -> DataFrame:
-    """Exact token-sort scores of candidate pairs that meet the threshold.
-
-    Length and Levenshtein bounds (both necessary conditions) prune in the
-    JVM before the LCS scorer sees a pair.
-    """
-    t = threshold
-    a = token_sorted(F.col("name"))
-    b = token_sorted(F.col("key"))
-    sized = pairs.select(
-        "name", "key", a.alias("a"), b.alias("b")
-    ).withColumn("S", F.length("a") + F.length("b"))
-    pruned = sized.where(
-        (200 * F.least(F.length("a"), F.length("b")) >= t * F.col("S"))
-        & (100 * F.levenshtein("a", "b") <= (100 - t) * F.col("S"))
-    )
-    scored = pruned.withColumn("lcs", lcs_length_udf("a", "b"))
-    return scored.where(200 * F.col("lcs") >= t * F.col("S")).select(
-        "name", "key", (200.0 * F.col("lcs") / F.col("S")).alias("match_score")
-    )
+    if not (0 < threshold <= 100 and float(threshold).is_integer()):
+        raise ValueError("threshold must be a whole number in 1..100")
+    a = names.select("name").distinct().withColumn("s", token_sorted(F.col("name")))
+    b = keys.select("key").distinct().withColumn("s", token_sorted(F.col("key")))
+    scored = _string_blocks(a, "a").crossJoin(_string_blocks(b, "b")).mapInPandas(
+        similar_strings(int(threshold)), "a string, b string, score double")
+    return a.join(scored, a["s"] == scored["a"]).drop("s", "a").join(
+        b, scored["b"] == b["s"]).select("name", "key", F.col("score").alias("match_score"))
 
 
 def match_fuzzy(labels: DataFrame, keys: DataFrame, threshold: int = 85) -> DataFrame:
     """Best master key per label by token-sort ratio, accepted at the
     threshold.  Ties go to the key listed first.  Returns ``name,
     matched_name, match_score, symbol``; all null when nothing qualifies."""
-    accepted = score_pairs(fuzzy_candidates(labels, keys, threshold), threshold).join(
-        keys, "key"
-    )
+    accepted = score_pairs(labels, keys, threshold).join(keys, "key")
     best = accepted.groupBy("name").agg(
         F.max_by(
             F.struct(F.col("key").alias("matched_name"), "match_score", "symbol"),

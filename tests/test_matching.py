@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
 
-from fundlens.functions.lcs import lcs_length
+from fundlens.functions.lcs import lcs_length, similar_strings
 from fundlens.functions.names import name_key
 from fundlens.operators.matching import (
     master_keys,
@@ -181,3 +182,12 @@ def test_fuzzy_other_thresholds(spark, threshold):
     for n in names:
         want = fuzzy_model(n, key_rows, threshold)
         assert got[n] == (want if want else (None, None, None)), n
+
+
+def test_block_comparison_finds_every_similar_pair():
+    rng = random.Random(3)
+    names = ["".join(rng.choice("aabcdeAB é") for _ in range(rng.randint(0, 30))) for _ in range(60)]
+    names += [_mutate(rng, n) for n in names] + ["a" * 40, "a" * 45]
+    block = pd.DataFrame({"a": [names], "b": [names[::-1]]})
+    got = {(r.a, r.b) for r in pd.concat(similar_strings(80)(iter([block]))).itertuples()}
+    assert got == {(a, b) for a in names for b in names if 200 * lcs_dp(a, b) >= 80 * (len(a) + len(b))}
