@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.cells import cell, csv_cells, first_missing, is_missing, plain_number
@@ -26,11 +26,14 @@ MARKER = "% of aum"
 FILE_KEY = ["period", "fund_ord"]
 
 
+def record_cells() -> Column:
+    return F.when(F.col("record_no").isNotNull(), csv_cells(F.col("line")))
+
+
 def split_records(scanned: DataFrame) -> DataFrame:
     """Numbered lines with ``cells`` and ``miss`` (first missing cell) for
     non-empty lines; empty lines keep null cells."""
-    cells = F.when(F.col("record_no").isNotNull(), csv_cells(F.col("line")))
-    return scanned.withColumn("cells", cells).withColumn("miss", first_missing(F.col("cells")))
+    return scanned.withColumn("cells", record_cells()).withColumn("miss", first_missing(F.col("cells")))
 
 
 def header_layout(copies: DataFrame, recs: DataFrame) -> DataFrame:
@@ -84,10 +87,13 @@ class FileRead:
     """
 
     def __init__(self, manifest: DataFrame, lines: DataFrame):
-        self.copies = fund_copies(manifest, lines)
-        self.lines = materialize(
-            split_records(scan_lines(manifest, lines, self.copies)), "records"
+        self.copies = materialize(fund_copies(manifest, lines), "copies")
+        numbered = materialize(
+            split_records(scan_lines(manifest, lines, self.copies)).drop("cells"), "records", "zstd"
         )
+        # Cells are split again where they are read, which costs less than
+        # writing every line twice.
+        self.lines = numbered.withColumn("cells", record_cells())
         self.records = self.lines.where(F.col("record_no").isNotNull())
 
     @cached_property

@@ -80,7 +80,8 @@ class Consensus:
 
         Written once: totals, company names, matrices and analytics read it.
         """
-        return materialize(keep_last_position(self.resolved), "positions")
+        rows = self.resolved.drop("cur", "prev", "bad_cells")
+        return materialize(keep_last_position(rows), "positions", "zstd")
 
     @cached_property
     def company_names(self) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import broadcast_if_small, materialize
 from fundlens.sources.manifest import read_fund_manifest
 
 # Width of one numbering block, in line_no values.
@@ -41,27 +42,15 @@ def fund_copies(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(used: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deduplicate lines of the used copies and add ``pos`` and ``record_no``.
-
-    ``used`` holds the lines of the chosen copies with their fund columns.
-    Exact repeats are dropped by a hash aggregate over the whole row, inside
-    the partitioning by copy and block, so the dedup adds no shuffle.  Block
-    sizes come from a separate partial aggregate of ``line_no`` values,
-    which moves one small row per block instead of the lines themselves.
-    """
-    blocked = used.withColumn("block", F.floor(F.col("line_no") / BLOCK_SIZE))
-    part_key = ["file_name", "period", "block"]
-    if partitions:
-        blocked = blocked.repartition(partitions, *part_key)
-    else:
-        blocked = blocked.repartition(*part_key)
-    dedup = blocked.distinct().withColumn("non_empty", (F.col("line") != "").cast("long"))
+def block_offsets(used: DataFrame) -> DataFrame:
+    """``line_offset`` and ``record_offset`` of the blocks of every copy that
+    has more than one; most files fit one block and need no counting."""
+    block = F.floor(F.col("line_no") / BLOCK_SIZE).alias("block")
+    long = used.groupBy(*COPY_KEY).agg(F.min(block).alias("first"), F.max(block).alias("last")).where(
+        "first < last").select(*COPY_KEY)
     counts = (
-        used.select(
-            *COPY_KEY, F.floor(F.col("line_no") / BLOCK_SIZE).alias("block"), "line_no",
-            (F.col("line") != "").alias("non_empty"),
-        )
+        used.join(broadcast_if_small(materialize(long, "long-files")), COPY_KEY, "left_semi")
+        .select(*COPY_KEY, block, "line_no", (F.col("line") != "").alias("non_empty"))
         .groupBy(*COPY_KEY, "block")
         .agg(
             F.count_distinct("line_no").alias("n_lines"),
@@ -71,22 +60,40 @@ def number_lines(used: DataFrame, partitions: int | None = None) -> DataFrame:
     before = Window.partitionBy(*COPY_KEY).orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(
+    return counts.select(
         *COPY_KEY,
         "block",
         F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("line_offset"),
         F.coalesce(F.sum("n_records").over(before), F.lit(0)).alias("record_offset"),
     )
+
+
+def number_lines(used: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deduplicate lines of the used copies and add ``pos`` and ``record_no``.
+
+    ``used`` holds the lines of the chosen copies.  They are shuffled once,
+    by copy and block: exact repeats are dropped by a hash aggregate over the
+    whole row inside that partitioning, and the small table of block offsets
+    comes to the lines.
+    """
+    blocked = used.withColumn("block", F.floor(F.col("line_no") / BLOCK_SIZE))
+    part_key = ["file_name", "period", "block"]
+    if partitions:
+        blocked = blocked.repartition(partitions, *part_key)
+    else:
+        blocked = blocked.repartition(*part_key)
+    dedup = blocked.distinct().withColumn("non_empty", (F.col("line") != "").cast("long"))
+    offsets = broadcast_if_small(materialize(block_offsets(used), "block-offsets"))
     in_block = Window.partitionBy(*COPY_KEY, "block").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    numbered = dedup.join(offsets, COPY_KEY + ["block"])
+    numbered = dedup.join(offsets, COPY_KEY + ["block"], "left")
     return numbered.select(
         *[c for c in used.columns],
-        (F.col("line_offset") + F.row_number().over(in_block) - 1).alias("pos"),
+        (F.coalesce("line_offset", F.lit(0)) + F.row_number().over(in_block) - 1).alias("pos"),
         F.when(
             F.col("non_empty") == 1,
-            F.col("record_offset") + F.sum("non_empty").over(in_block) - 1,
+            F.coalesce("record_offset", F.lit(0)) + F.sum("non_empty").over(in_block) - 1,
         ).alias("record_no"),
     )
 
@@ -96,13 +103,15 @@ def scan_lines(manifest: DataFrame, lines: DataFrame,
     """Numbered lines of every manifest fund's latest file copy.
 
     Columns: ``period, fund_ord, fund_name, file_name, landed_at, line_no,
-    pos, record_no, line``.  ``copies`` may pass in :func:`fund_copies`.
+    pos, record_no, line``.  ``copies`` may pass in :func:`fund_copies`, best
+    as a written table, since it is read several times.
     """
-    copies = fund_copies(manifest, lines) if copies is None else copies
+    copies = materialize(fund_copies(manifest, lines), "copies") if copies is None else copies
     # Two funds may expect the same file, so a copy is numbered before its
     # funds are attached.
-    used = lines.select(*COPY_KEY, "line_no", "line").join(copies.select(*COPY_KEY).distinct(), COPY_KEY)
-    return number_lines(used).join(copies, COPY_KEY).select(
+    used = lines.select(*COPY_KEY, "line_no", "line").join(
+        broadcast_if_small(copies.select(*COPY_KEY).distinct()), COPY_KEY)
+    return number_lines(used).join(broadcast_if_small(copies), COPY_KEY).select(
         "period", "fund_ord", "fund_name", "file_name", "landed_at",
         "line_no", "pos", "record_no", "line",
     )

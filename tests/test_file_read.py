@@ -149,3 +149,18 @@ def test_missing_files(inputs):
     assert ("2026-01-01", 4, None) in got
     assert ("2026-02-01", 1, "alpha_fund.csv") in got
     assert all(f != 1 for p, f, _ in got if p == "2026-01-01")
+
+
+def test_lines_of_several_blocks_are_numbered_through_and_shuffled_once(spark, small_dir, monkeypatch):
+    from fundlens.sources import disclosures
+    from fundlens.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    whole = disclosures.scan_fund_files(t.fund_manifest, t.disclosure_lines)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    # The lines and the short list of files, once each.
+    assert plan.count("Exchange hashpartitioning") == 2
+    want = sorted(map(tuple, whole.collect()), key=repr)
+    monkeypatch.setattr(disclosures, "BLOCK_SIZE", 16)
+    got = disclosures.scan_fund_files(t.fund_manifest, t.disclosure_lines)
+    assert sorted(map(tuple, got.collect()), key=repr) == want
