@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.lcs import similar_strings
 from fundlens.functions.names import canonical_name, name_key, token_sorted, with_aliases
-from fundlens.session import materialize
+from fundlens.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 
 MIN_PREFIX = 2
 MAX_PREFIX = 20
@@ -145,14 +145,15 @@ def match_exact(labels: DataFrame, keys: DataFrame) -> DataFrame:
 STRINGS_PER_BLOCK = 4096
 
 
-def _string_blocks(strings: DataFrame, column: str) -> DataFrame:
+def _string_blocks(strings: DataFrame, column: str) -> tuple[DataFrame, int]:
     """The distinct strings ``s`` in arrays of about ``STRINGS_PER_BLOCK``,
-    each in a partition of its own."""
+    spread over as many partitions, with their ``block``; and how many."""
     distinct = materialize(strings.select("s").where(F.col("s").isNotNull()).distinct(), "fuzzy-strings")
     blocks = distinct.count() // STRINGS_PER_BLOCK + 1
     block = F.pmod(F.xxhash64("s"), F.lit(blocks)).alias("block")
-    return distinct.select(block, "s").repartition(blocks, "block").groupBy("block").agg(
-        F.collect_list("s").alias(column)).select(column)
+    packed = distinct.select(block, "s").repartition(blocks + 1, "block").groupBy("block").agg(
+        F.collect_list("s").alias(column))
+    return packed, blocks
 
 
 def score_pairs(names: DataFrame, keys: DataFrame, threshold: int = 85) -> DataFrame:
@@ -167,7 +168,12 @@ def score_pairs(names: DataFrame, keys: DataFrame, threshold: int = 85) -> DataF
         raise ValueError("threshold must be a whole number in 1..100")
     a = names.select("name").distinct().withColumn("s", token_sorted(F.col("name")))
     b = keys.select("key").distinct().withColumn("s", token_sorted(F.col("key")))
-    scored = _string_blocks(a, "a").crossJoin(_string_blocks(b, "b")).mapInPandas(
+    left, _ = _string_blocks(a, "a")
+    right, blocks = _string_blocks(b, "b")
+    # Each block of names meets every block of keys.
+    meeting = left.select("a", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).join(
+        broadcast_if_small(right, BROADCAST_MAX_ROWS // STRINGS_PER_BLOCK), "block")
+    scored = meeting.select("a", "b").mapInPandas(
         similar_strings(int(threshold)), "a string, b string, score double")
     return a.join(scored, a["s"] == scored["a"]).drop("s", "a").join(
         b, scored["b"] == b["s"]).select("name", "key", F.col("score").alias("match_score"))

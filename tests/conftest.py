@@ -50,9 +50,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def rows_of(df, cols=None):
-    """Sorted plain tuples of a DataFrame's rows, for order-free compares."""
-    cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)

@@ -152,15 +152,17 @@ def test_missing_files(inputs):
 
 
 def test_lines_of_several_blocks_are_numbered_through_and_shuffled_once(spark, small_dir, monkeypatch):
+    from fundlens.session import materialize
     from fundlens.sources import disclosures
     from fundlens.sources.tables import Tables
 
     t = Tables(spark, small_dir)
-    whole = disclosures.scan_fund_files(t.fund_manifest, t.disclosure_lines)
+    copies = materialize(disclosures.fund_copies(t.fund_manifest, t.disclosure_lines), "copies")
+    whole = disclosures.scan_lines(t.fund_manifest, t.disclosure_lines, copies)
     plan = whole._jdf.queryExecution().executedPlan().toString()
     # The lines and the short list of files, once each.
     assert plan.count("Exchange hashpartitioning") == 2
     want = sorted(map(tuple, whole.collect()), key=repr)
     monkeypatch.setattr(disclosures, "BLOCK_SIZE", 16)
-    got = disclosures.scan_fund_files(t.fund_manifest, t.disclosure_lines)
+    got = disclosures.scan_lines(t.fund_manifest, t.disclosure_lines, copies)
     assert sorted(map(tuple, got.collect()), key=repr) == want

@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import rows_of
 from pyspark.sql import functions as F
+from table_rows import rows_of
 
 from fundlens import catalog
 from fundlens.operators.backtest import consensus_backtest, month_prices
