@@ -33,7 +33,8 @@ def _unquote(cell: Column) -> Column:
 def csv_cells(line: Column) -> Column:
     """Array of the line's cells, with quoting removed."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.transform(raw, _unquote)
+    # Most lines have no quotes, and are split several times faster.
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ",", -1))
 
 
 def is_missing(cell: Column) -> Column:
@@ -53,7 +54,10 @@ def first_missing(cells: Column) -> Column:
     A record is incomplete for width ``w`` exactly when this is below ``w``.
     """
     hit = F.array_position(F.transform(cells, is_missing), F.lit(True))
-    return F.when(hit == 0, F.size(cells)).otherwise(hit - 1).cast("int")
+    markers = F.array(*map(F.lit, ("", *NULL_MARKERS)))
+    # Null when a cell is null, which is missing too.
+    complete = ~F.arrays_overlap(cells, markers)
+    return F.when(complete | (hit == 0), F.size(cells)).otherwise(hit - 1).cast("int")
 
 
 def plain_number(text: Column, thousands: bool = False) -> Column:
@@ -66,7 +70,9 @@ def plain_number(text: Column, thousands: bool = False) -> Column:
         grouped = text.rlike(r"(?U)^\s*[+-]?\d{1,3}(?:,\d{2,3})*,\d{3}(?:\.\d*)?\s*$")
         text = F.when(grouped, F.replace(text, F.lit(","), F.lit(""))).otherwise(text)
     stripped = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return F.when(text.rlike(PLAIN_NUMBER), stripped.try_cast("double"))
+    # Bare digits and points need no pattern.
+    bare = F.translate(text, "0123456789.", "") == ""
+    return F.when(bare, text.try_cast("double")).when(text.rlike(PLAIN_NUMBER), stripped.try_cast("double"))
 
 
 def cell(cells: Column, index: int) -> Column:

@@ -5,22 +5,23 @@ each ``(file_name, period)`` is used and exact repeated lines count once.
 Lines are numbered two ways: ``pos`` counts every line of the copy in
 ``line_no`` order, ``record_no`` counts only non-empty lines.
 
-One file may hold a large share of all lines, so numbering never puts a
-whole file in one task.  Lines are cut into blocks of ``line_no`` values;
-a small per-block count table gives each block its starting offsets, and
-the running count inside a block is a window over that block alone.
+Lines are numbered without moving them.  A small table says, in bits, which
+line numbers each copy has and which of them are records, so a line finds its
+numbers by looking up its own place there.  Only lines that landed more than
+once are shuffled, to keep one of each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.session import broadcast_if_small, materialize
 from fundlens.sources.manifest import read_fund_manifest
 
-# Width of one numbering block, in line_no values.
-BLOCK_SIZE = 1 << 20
+# Line numbers that share one row of the line map, and one of its entries.
+BLOCK_SIZE = 4096
+BITS = 64
 
 COPY_KEY = ["file_name", "period", "landed_at"]
 
@@ -42,59 +43,61 @@ def fund_copies(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def block_offsets(used: DataFrame) -> DataFrame:
-    """``line_offset`` and ``record_offset`` of the blocks of every copy that
-    has more than one; most files fit one block and need no counting."""
-    block = F.floor(F.col("line_no") / BLOCK_SIZE).alias("block")
-    long = used.groupBy(*COPY_KEY).agg(F.min(block).alias("first"), F.max(block).alias("last")).where(
-        "first < last").select(*COPY_KEY)
-    counts = (
-        used.join(broadcast_if_small(materialize(long, "long-files")), COPY_KEY, "left_semi")
-        .select(*COPY_KEY, block, "line_no", (F.col("line") != "").alias("non_empty"))
-        .groupBy(*COPY_KEY, "block")
-        .agg(
-            F.count_distinct("line_no").alias("n_lines"),
-            F.count_distinct(F.when(F.col("non_empty"), F.col("line_no"))).alias("n_records"),
-        )
-    )
-    before = Window.partitionBy(*COPY_KEY).orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return counts.select(
-        *COPY_KEY,
-        "block",
-        F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("line_offset"),
-        F.coalesce(F.sum("n_records").over(before), F.lit(0)).alias("record_offset"),
-    )
+def _place() -> Column:
+    """A line's place in its block."""
+    return F.pmod("line_no", F.lit(BLOCK_SIZE))
+
+
+def _shifted(bits: int) -> Column:
+    """``bits`` moved up to the line's place in its entry of the line map."""
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), (_place() % BITS).cast("int"))
+
 
+def _block() -> Column:
+    return F.floor(F.col("line_no") / BLOCK_SIZE)
 
-def number_lines(used: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deduplicate lines of the used copies and add ``pos`` and ``record_no``.
 
-    ``used`` holds the lines of the chosen copies.  They are shuffled once,
-    by copy and block: exact repeats are dropped by a hash aggregate over the
-    whole row inside that partitioning, and the small table of block offsets
-    comes to the lines.
+def line_map(used: DataFrame) -> DataFrame:
+    """Which lines each copy has: a row per copy and ``block`` of line numbers.
+
+    ``entries`` holds, for every ``BITS`` line numbers, which of them are
+    there (``lines``), not empty (``records``) and there more than once
+    (``repeated``), and how many lines and records the block has before them.
+    ``line_offset`` and ``record_offset`` count those of earlier blocks.
     """
-    blocked = used.withColumn("block", F.floor(F.col("line_no") / BLOCK_SIZE))
-    part_key = ["file_name", "period", "block"]
-    if partitions:
-        blocked = blocked.repartition(partitions, *part_key)
-    else:
-        blocked = blocked.repartition(*part_key)
-    dedup = blocked.distinct().withColumn("non_empty", (F.col("line") != "").cast("long"))
-    offsets = broadcast_if_small(materialize(block_offsets(used), "block-offsets"))
-    in_block = Window.partitionBy(*COPY_KEY, "block").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    bit = _shifted(1)
+    present = used.groupBy(*COPY_KEY, _block().alias("block"), F.floor(_place() / BITS).alias("entry")).agg(
+        F.bit_or(bit).alias("lines"),
+        F.bit_or(F.when(F.col("line") != "", bit).otherwise(F.lit(0))).alias("records"),
+        F.bit_xor(bit).alias("odd"),
+        F.count(F.lit(1)).alias("n"),
     )
-    numbered = dedup.join(offsets, COPY_KEY + ["block"], "left")
-    return numbered.select(
-        *[c for c in used.columns],
-        (F.coalesce("line_offset", F.lit(0)) + F.row_number().over(in_block) - 1).alias("pos"),
-        F.when(
-            F.col("non_empty") == 1,
-            F.coalesce("record_offset", F.lit(0)) + F.sum("non_empty").over(in_block) - 1,
-        ).alias("record_no"),
+    # Lines that are there twice cancel out.  If others are there still more
+    # often, the count tells, and the whole entry is taken as repeated.
+    twice = F.col("lines").bitwiseAND(F.bitwise_not("odd"))
+    exact = F.col("n") == F.bit_count("odd") + 2 * F.bit_count(twice)
+    in_block = Window.partitionBy(*COPY_KEY, "block").orderBy("entry").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = present.select(
+        *COPY_KEY, "block", "entry", "lines", "records",
+        F.when(exact, twice).otherwise(F.col("lines")).alias("repeated"),
+        F.coalesce(F.sum(F.bit_count("lines")).over(in_block), F.lit(0)).alias("lines_before"),
+        F.coalesce(F.sum(F.bit_count("records")).over(in_block), F.lit(0)).alias("records_before"),
+    ).groupBy(*COPY_KEY, "block").agg(
+        F.collect_list(F.struct(
+            "entry", "lines", "records", "repeated", "lines_before", "records_before")).alias("found"),
+        F.sum(F.bit_count("lines")).alias("n_lines"),
+        F.sum(F.bit_count("records")).alias("n_records"),
+    )
+    before = Window.partitionBy(*COPY_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(
+        *COPY_KEY, "block",
+        F.transform(
+            F.sequence(F.lit(0), F.array_max("found.entry")),
+            lambda k: F.get(F.filter("found", lambda e: e["entry"] == k), 0).dropFields("entry"),
+        ).alias("entries"),
+        F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("line_offset"),
+        F.coalesce(F.sum("n_records").over(before), F.lit(0)).alias("record_offset"),
     )
 
 
@@ -107,11 +110,29 @@ def scan_lines(manifest: DataFrame, lines: DataFrame,
     as a written table, since it is read several times.
     """
     copies = fund_copies(manifest, lines) if copies is None else copies
+    lines = lines.select(*COPY_KEY, "line_no", "line")
+    used = lines.join(broadcast_if_small(copies.select(*COPY_KEY).distinct()), COPY_KEY)
+    places = broadcast_if_small(materialize(line_map(used), "line-map"))
+    entry = F.get("entries", F.floor(_place() / BITS).cast("int"))
+    placed = lines.withColumn("block", _block()).join(places, [*COPY_KEY, "block"]).withColumn("entry", entry)
+
+    def earlier(kind: str) -> Column:
+        return F.bit_count(F.col(f"entry.{kind}").bitwiseAND(F.bitwise_not(_shifted(-1))))
+
+    numbered = placed.select(
+        *COPY_KEY, "line_no",
+        (F.col("line_offset") + F.col("entry.lines_before") + earlier("lines")).alias("pos"),
+        F.when(
+            F.col("line") != "",
+            F.col("record_offset") + F.col("entry.records_before") + earlier("records"),
+        ).alias("record_no"),
+        "line",
+        (F.col("entry.repeated").bitwiseAND(_shifted(1)) != 0).alias("repeated"),
+    )
+    once = numbered.where(~F.col("repeated")).union(numbered.where("repeated").distinct())
     # Two funds may expect the same file, so a copy is numbered before its
     # funds are attached.
-    used = lines.select(*COPY_KEY, "line_no", "line").join(
-        broadcast_if_small(copies.select(*COPY_KEY).distinct()), COPY_KEY)
-    return number_lines(used).join(broadcast_if_small(copies), COPY_KEY).select(
+    return once.join(broadcast_if_small(copies), COPY_KEY).select(
         "period", "fund_ord", "fund_name", "file_name", "landed_at",
         "line_no", "pos", "record_no", "line",
     )

@@ -97,6 +97,22 @@ def test_scan_numbers_lines_of_latest_copy(inputs):
     assert [r["record_no"] for r in rows] == [0, 1, 2, 3, 4, 5, None, 6, 7, 8]
 
 
+def test_repeated_lines_count_once_however_often_they_landed(spark, inputs):
+    """Made-up lines 0 to 129 of one file; some landed twice, three or four times."""
+    manifest, _ = inputs
+    times = {3: 2, 64: 3, 65: 2, 127: 4, 128: 2}
+    lines = spark.createDataFrame(
+        [("Alpha_Fund.csv", JAN, T0, i, "" if i % 10 == 9 else f"line {i}")
+         for i in range(130) for _ in range(times.get(i, 1))],
+        "file_name string, period date, landed_at timestamp, line_no bigint, line string")
+    df = scan_fund_files(manifest, lines)
+    got = sorted((r["line_no"], r["pos"], r["record_no"]) for r in df.collect())
+    assert got == [(i, i, None if i % 10 == 9 else i - i // 10) for i in range(130)]
+    # Lines that landed once stay where they are.
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_layouts(inputs):
     manifest, lines = inputs
     got = {r["fund_ord"]: (r["layout"], r["header_record"], r["body_start"], r["width"])
@@ -160,8 +176,8 @@ def test_lines_of_several_blocks_are_numbered_through_and_shuffled_once(spark, s
     copies = materialize(disclosures.fund_copies(t.fund_manifest, t.disclosure_lines), "copies")
     whole = disclosures.scan_lines(t.fund_manifest, t.disclosure_lines, copies)
     plan = whole._jdf.queryExecution().executedPlan().toString()
-    # The lines and the short list of files, once each.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # Only lines that landed more than once.
+    assert plan.count("Exchange hashpartitioning") == 1
     want = sorted(map(tuple, whole.collect()), key=repr)
     monkeypatch.setattr(disclosures, "BLOCK_SIZE", 16)
     got = disclosures.scan_lines(t.fund_manifest, t.disclosure_lines, copies)
