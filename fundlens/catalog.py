@@ -113,7 +113,7 @@ def score_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's last resolved row per security and month."""
-    return _consensus(spark, data_dir).positions.select(
+    return pos.keep_last_position(_consensus(spark, data_dir).resolved).select(
         "period", "fund_ord", "symbol", "row_ord", "raw_name", "holding", "movement", "score"
     )
 

@@ -99,7 +99,7 @@ class FileRead:
     @cached_property
     def files(self) -> DataFrame:
         """One row per file: copy, layout, ``width`` and ``stop_record``."""
-        lay = header_layout(self.copies, self.records)
+        lay = broadcast_if_small(materialize(header_layout(self.copies, self.records), "layouts"))
         body = self.records.select(*FILE_KEY, "record_no", "miss").join(
             lay.select(*FILE_KEY, "body_start", "width"), FILE_KEY
         )

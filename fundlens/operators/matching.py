@@ -68,14 +68,14 @@ def match_prefix(names: DataFrame, index: DataFrame) -> DataFrame:
     keyed = names.select("raw_name").distinct().withColumn(
         "name_key", name_key(F.col("raw_name"))
     )
+    # A name without prefixes keeps one row, with a null prefix.
     probes = keyed.select(
-        "raw_name", F.explode(_prefixes(F.col("name_key"))).alias("p")
-    ).select("raw_name", F.col("p.prefix").alias("prefix"))
-    hits = probes.join(index, "prefix", "left").groupBy("raw_name").agg(
+        "raw_name", "name_key", F.explode_outer(_prefixes(F.col("name_key"))).alias("p")
+    ).select("raw_name", "name_key", F.col("p.prefix").alias("prefix"))
+    out = probes.join(index, "prefix", "left").groupBy("raw_name", "name_key").agg(
         F.max(F.when(F.col("n") == 1, F.col("symbol"))).alias("symbol"),
-        F.max(F.col("n").isNull()).alias("has_gap"),
+        F.max(F.col("prefix").isNotNull() & F.col("n").isNull()).alias("has_gap"),
     )
-    out = keyed.join(hits, "raw_name", "left")
     reason = (
         F.when(F.length("name_key") < MIN_PREFIX, "too_short")
         .when(F.col("symbol").isNotNull(), "matched")

@@ -70,13 +70,14 @@ def keep_last_position(resolved: DataFrame) -> DataFrame:
 
     A grouped ``max_by`` with partial aggregation, so a fund that lists one
     security many times never sends all those rows to one task unreduced.
+    Rows of numbers alone are aggregated by hash, without a sort.
     """
     keep = [c for c in resolved.columns if c not in ("period", "fund_ord", "symbol")]
-    last = F.max_by(F.struct(*keep), F.col("row_ord")).alias("last")
     return (
         resolved.groupBy("period", "fund_ord", "symbol")
-        .agg(last, F.min(F.struct("fund_ord", "row_ord")).alias("first_seen"))
-        .select("period", "fund_ord", "symbol", "last.*", "first_seen")
+        .agg(*[F.max_by(c, "row_ord").alias(c) for c in keep], F.min("row_ord").alias("first_row"))
+        .select("period", "fund_ord", "symbol", *keep,
+                F.struct("fund_ord", F.col("first_row").alias("row_ord")).alias("first_seen"))
     )
 
 
@@ -105,11 +106,7 @@ def keep_first_position(named: DataFrame) -> DataFrame:
     """Per ``(period, fund_ord, name)``, case-sensitive, keep the row with the
     smallest ``row_ord``."""
     keep = [c for c in named.columns if c not in ("period", "fund_ord", "name")]
-    return (
-        named.groupBy("period", "fund_ord", "name")
-        .agg(F.min_by(F.struct(*keep), F.col("row_ord")).alias("first"))
-        .select("period", "fund_ord", "name", "first.*")
-    )
+    return named.groupBy("period", "fund_ord", "name").agg(*[F.min_by(c, "row_ord").alias(c) for c in keep])
 
 
 def merge_case_variants(first_rows: DataFrame) -> DataFrame:

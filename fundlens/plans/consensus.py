@@ -24,8 +24,8 @@ from fundlens.operators.matching import (
 )
 from fundlens.operators.positions import keep_last_position, live_scored_positions
 from fundlens.operators.totals import fund_maps, normalise_holdings, security_totals
-from fundlens.session import materialize
-from fundlens.sources.manifest import read_security_master
+from fundlens.session import broadcast_if_small, materialize
+from fundlens.sources.manifest import read_fund_manifest, read_security_master
 
 REPORT_COLUMNS = [
     "period", "symbol", "company_name", "total_score", "total_movement",
@@ -66,22 +66,29 @@ class Consensus:
 
     @cached_property
     def matches(self) -> DataFrame:
-        """Prefix-match result for every name that reaches scoring."""
-        return match_prefix(self.scored.select("raw_name"), self.index)
+        """Prefix-match result for every name that reaches scoring.
+
+        Written once: names are few next to rows, so they come to the rows.
+        """
+        return materialize(match_prefix(self.scored.select("raw_name"), self.index), "matches")
 
     @cached_property
     def resolved(self) -> DataFrame:
         symbols = self.matches.where(F.col("symbol").isNotNull()).select("raw_name", "symbol")
-        return self.scored.join(symbols, "raw_name")
+        return self.scored.join(broadcast_if_small(symbols), "raw_name")
 
     @cached_property
     def positions(self) -> DataFrame:
         """One kept row per fund, month and symbol, with ``first_seen``.
 
         Written once: totals, company names, matrices and analytics read it.
+        Fund names are added to the kept rows, so they aren't shuffled.
         """
-        rows = self.resolved.drop("cur", "prev", "bad_cells")
-        return materialize(keep_last_position(rows), "positions", "zstd")
+        rows = self.resolved.select(
+            "period", "fund_ord", "symbol", "row_ord", "holding", "score", "movement")
+        funds = read_fund_manifest(self.manifest).select("fund_ord", "fund_name")
+        return materialize(
+            keep_last_position(rows).join(broadcast_if_small(funds), "fund_ord"), "positions", "zstd")
 
     @cached_property
     def company_names(self) -> DataFrame:
@@ -109,7 +116,7 @@ class Consensus:
         """Per month, names prefix matching cannot resolve, with counts."""
         missed = self.matches.where(F.col("symbol").isNull())
         return (
-            self.scored.join(missed, "raw_name")
+            self.scored.join(broadcast_if_small(missed), "raw_name")
             .groupBy("period", "raw_name", "name_key", "reason")
             .agg(
                 F.count(F.lit(1)).alias("n_rows"),

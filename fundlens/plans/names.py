@@ -19,7 +19,7 @@ from fundlens.functions.names import canonical_name, with_aliases
 from fundlens.operators.layout import FileRead
 from fundlens.operators.matching import master_keys, match_exact, match_fuzzy, resolve_cascade
 from fundlens.operators.positions import keep_first_position, merge_case_variants, position_change
-from fundlens.session import materialize
+from fundlens.session import broadcast_if_small, materialize
 from fundlens.sources.manifest import read_fund_manifest
 
 
@@ -64,10 +64,10 @@ class NameMatrices:
     @cached_property
     def named(self) -> DataFrame:
         """Change rows with their final cleaned ``name``."""
-        mapping = self.canonical.join(self.aliases, "name").select(
+        mapping = materialize(self.canonical.join(self.aliases, "name").select(
             "raw_name", F.col("aliased").alias("name")
-        )
-        return position_change(self.rows).join(mapping, "raw_name")
+        ), "clean-names")
+        return position_change(self.rows).join(broadcast_if_small(mapping), "raw_name")
 
     @cached_property
     def first_rows(self) -> DataFrame:

@@ -88,3 +88,13 @@ def test_totals_survive_repartitioning(spark, small_dir):
     assert a == b
     sums = base.groupBy("period").agg(F.sum("normalised_holdings").alias("s")).collect()
     assert all(abs(r["s"] - 100.0) < 1e-6 for r in sums)
+
+
+def test_last_positions_of_numbers_need_no_sort(spark):
+    df = spark.createDataFrame(
+        [(1, 1, "ELM", 4, 1.0), (1, 1, "ELM", 9, None), (1, 2, "ELM", 3, 2.0)],
+        "period int, fund_ord bigint, symbol string, row_ord bigint, holding double")
+    last = keep_last_position(df)
+    assert "SortAggregate" not in last._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["fund_ord"], r["row_ord"], r["holding"], r["first_seen"]["row_ord"]) for r in last.collect()) == [
+        (1, 9, None, 4), (2, 3, 2.0, 3)]
