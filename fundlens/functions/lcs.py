@@ -19,7 +19,7 @@ BINS = 64
 # Occurrences of a letter that have a column of their own.
 LEVELS = 4
 # Strings of the first block in one matrix product.
-SLICE = 512
+SLICE = 128
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -58,16 +58,25 @@ def similar_strings(threshold: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
     def sizes(strings: list[str]) -> np.ndarray:
         return np.fromiter(map(len, strings), np.float32, len(strings))[:, None]
 
+    # Similar strings can't differ more in length.
+    longest = (200 - threshold) / threshold + 1e-6
+
     def compare(a: list[str], b: list[str]) -> list[tuple[str, str, float | None]]:
+        a, b = sorted(a, key=len), sorted(b, key=len)
+        lengths = sizes(b)[:, 0]
         # The last two columns take the threshold's share of both lengths off.
-        right = np.hstack([letter_counts(b), np.ones((len(b), 1)), sizes(b)]).astype(np.float32).T.copy()
+        right = np.hstack([letter_counts(b), np.ones((len(b), 1)), sizes(b)]).astype(np.float32).T
+        used = right.any(axis=1)
+        right = right[used].copy()
         found = []
         for start in range(0, len(a), SLICE):
             part = a[start:start + SLICE]
+            low = int(np.searchsorted(lengths, len(part[0]) / longest))
+            high = int(np.searchsorted(lengths, len(part[-1]) * longest, "right"))
             left = np.hstack([200 * letter_counts(part), -threshold * sizes(part), np.full((len(part), 1), -threshold)])
-            spare = left.astype(np.float32) @ right
+            spare = left[:, used].astype(np.float32) @ right[:, low:high]
             for at in np.flatnonzero(spare > -1).tolist():
-                x, y = part[at // len(b)], b[at % len(b)]
+                x, y = part[at // (high - low)], b[low + at % (high - low)]
                 lcs, size = lcs_length(x, y), len(x) + len(y)
                 if 200 * lcs >= threshold * size:
                     found.append((x, y, 200.0 * lcs / size if size else None))

@@ -30,10 +30,19 @@ def record_cells() -> Column:
     return F.when(F.col("record_no").isNotNull(), csv_cells(F.col("line")))
 
 
+def _holding_numbers(thousands: bool = False) -> dict[str, Column]:
+    return {name: plain_number(cell(F.col("cells"), at), thousands)
+            for name, at in (("holding", 1), ("cur", 2), ("prev", 4))}
+
+
 def split_records(scanned: DataFrame) -> DataFrame:
-    """Numbered lines with ``cells`` and ``miss`` (first missing cell) for
-    non-empty lines; empty lines keep null cells."""
-    return scanned.withColumn("cells", record_cells()).withColumn("miss", first_missing(F.col("cells")))
+    """Numbered lines with ``cells``, ``n_cells``, ``miss`` (first missing
+    cell), and cells 0, 1, 2 and 4 as raw_name, holding, cur and prev.  Empty
+    lines have nulls there."""
+    cells = F.col("cells")
+    return scanned.withColumn("cells", record_cells()).withColumns({
+        "n_cells": F.when(cells.isNotNull(), F.size(cells)), "miss": first_missing(cells),
+        "raw_name": cell(cells, 0), **_holding_numbers()})
 
 
 def header_layout(copies: DataFrame, recs: DataFrame) -> DataFrame:
@@ -64,16 +73,14 @@ def header_layout(copies: DataFrame, recs: DataFrame) -> DataFrame:
 
 def holding_columns(df: DataFrame, row_ord: str, thousands: bool = False,
                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """Cells 0, 1, 2 and 4 as raw_name, holding, cur and prev; ``thousands``
-    reads numbers with thousands separators too."""
-    cells = F.col("cells")
+    """The holding of each record; ``thousands`` reads numbers with thousands
+    separators too."""
+    if thousands:
+        df = df.withColumns(_holding_numbers(thousands))
     return df.select(
         "period", "fund_ord", "fund_name",
         F.col(row_ord).alias("row_ord"),
-        cell(cells, 0).alias("raw_name"),
-        plain_number(cell(cells, 1), thousands).alias("holding"),
-        plain_number(cell(cells, 2), thousands).alias("cur"),
-        plain_number(cell(cells, 4), thousands).alias("prev"),
+        "raw_name", "holding", "cur", "prev",
         *keep,
     )
 
@@ -91,8 +98,8 @@ class FileRead:
         numbered = materialize(
             split_records(scan_lines(manifest, lines, self.copies)).drop("cells"), "records", "zstd"
         )
-        # Cells are split again where they are read, which costs less than
-        # writing every line twice.
+        # The cells of a holding are written, as every job reads them.  The
+        # few jobs that need others split the line again.
         self.lines = numbered.withColumn("cells", record_cells())
         self.records = self.lines.where(F.col("record_no").isNotNull())
 
@@ -185,7 +192,7 @@ class FileRead:
         """
         recs = self.records.where(F.col("pos") >= skip)
         widths = recs.groupBy(*FILE_KEY).agg(
-            F.min_by(F.size("cells"), F.col("pos")).alias("width")
+            F.min_by("n_cells", "pos").alias("width")
         )
         stops = (
             recs.select(*FILE_KEY, "pos", "miss").join(widths, FILE_KEY)

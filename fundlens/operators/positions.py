@@ -3,7 +3,7 @@ duplicate rules (last row per symbol, first row per name, case merge)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOLDING_NUMBERS = ["holding", "cur", "prev"]
@@ -114,16 +114,12 @@ def merge_case_variants(first_rows: DataFrame) -> DataFrame:
 
     The label is the spelling of the group's row with the smallest
     ``(fund_ord, row_ord)``; within one fund, the variant with the largest
-    ``row_ord`` supplies the values.
+    ``row_ord`` supplies the values.  One shuffle by name serves both.
     """
-    grouped = first_rows.withColumn("name_lower", F.lower("name"))
-    labels = grouped.groupBy("period", "name_lower").agg(
-        F.min_by(F.col("name"), F.struct("fund_ord", "row_ord")).alias("label")
-    )
+    spellings = Window.partitionBy("period", "name_lower").orderBy("fund_ord", "row_ord")
+    labelled = first_rows.withColumn("name_lower", F.lower("name")).withColumn(
+        "label", F.first("name").over(spellings))
     keep = [c for c in first_rows.columns if c not in ("period", "fund_ord", "name")]
-    per_fund = grouped.groupBy("period", "name_lower", "fund_ord").agg(
-        F.max_by(F.struct(*keep), F.col("row_ord")).alias("last")
-    )
-    return per_fund.join(labels, ["period", "name_lower"]).select(
-        "period", F.col("label").alias("name"), "fund_ord", "last.*"
-    )
+    return labelled.groupBy("period", "name_lower", "fund_ord", "label").agg(
+        *[F.max_by(c, "row_ord").alias(c) for c in keep]
+    ).select("period", F.col("label").alias("name"), "fund_ord", *keep)

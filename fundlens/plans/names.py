@@ -64,7 +64,7 @@ class NameMatrices:
     @cached_property
     def named(self) -> DataFrame:
         """Change rows with their final cleaned ``name``."""
-        mapping = materialize(self.canonical.join(self.aliases, "name").select(
+        mapping = materialize(with_aliases(self.canonical, "name", "aliased", self.rules).select(
             "raw_name", F.col("aliased").alias("name")
         ), "clean-names")
         return position_change(self.rows).join(broadcast_if_small(mapping), "raw_name")

@@ -182,3 +182,10 @@ def test_lines_of_several_blocks_are_numbered_through_and_shuffled_once(spark, s
     monkeypatch.setattr(disclosures, "BLOCK_SIZE", 16)
     got = disclosures.scan_lines(t.fund_manifest, t.disclosure_lines, copies)
     assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
+def test_holdings_are_read_without_splitting_lines_again(inputs):
+    read = FileRead(*inputs)
+    for rows in (read.holdings(), read.skip_preamble()):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "split(" not in plan and "regexp_extract_all" not in plan

@@ -191,3 +191,17 @@ def test_block_comparison_finds_every_similar_pair():
     block = pd.DataFrame({"a": [names], "b": [names[::-1]]})
     got = {(r.a, r.b) for r in pd.concat(similar_strings(80)(iter([block]))).itertuples()}
     assert got == {(a, b) for a in names for b in names if 200 * lcs_dp(a, b) >= 80 * (len(a) + len(b))}
+
+
+def test_strings_of_any_length_are_compared():
+    """Made-up names of 0 to 40 letters, at the edge of what lengths allow."""
+    import pandas as pd
+
+    from fundlens.functions.lcs import lcs_length, similar_strings
+
+    a = ["ab" * 20, "abcdefghij" * 4] + ["x" * n for n in range(41)] + ["abc", "Elm", "elm"]
+    b = ["x" * n for n in range(40, -1, -1)] + ["abcdefghij" * 3, "Elm"]
+    for threshold in (1, 50, 85, 100):
+        got = pd.concat(similar_strings(threshold)(iter([pd.DataFrame({"a": [a], "b": [b]})])))
+        want = {(x, y) for x in a for y in b if 200 * lcs_length(x, y) >= threshold * (len(x) + len(y))}
+        assert len(got) == len(want) and set(zip(got["a"], got["b"], strict=True)) == want

@@ -98,3 +98,13 @@ def test_last_positions_of_numbers_need_no_sort(spark):
     assert "SortAggregate" not in last._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["fund_ord"], r["row_ord"], r["holding"], r["first_seen"]["row_ord"]) for r in last.collect()) == [
         (1, 9, None, 4), (2, 3, 2.0, 3)]
+
+
+def test_case_variants_meet_in_one_shuffle(spark):
+    rows = [(P, 1, "Elm", 3, 1.0), (P, 1, "ELM", 5, 2.0), (P, 2, "elm", 1, None), (P, 2, "Oak", 2, 4.0)]
+    df = spark.createDataFrame(rows, "period date, fund_ord bigint, name string, row_ord bigint, holding double")
+    merged = merge_case_variants(df)
+    got = sorted((r["name"], r["fund_ord"], r["row_ord"], r["holding"]) for r in merged.collect())
+    assert got == [("Elm", 1, 5, 2.0), ("Elm", 2, 1, None), ("Oak", 2, 2, 4.0)]
+    plan = merge_case_variants(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
