@@ -515,22 +515,28 @@ def approx_top_held_securities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------- names across jobs ---
 
-def _cleaned_ingest_names(spark: SparkSession, data_dir: str):
+def _cleaned_ingest_names(t: Tables, c: Consensus):
     """Distinct ingest raw names with prefix symbol and cleaned name."""
-    from fundlens.operators.matching import clean_and_alias, master_keys
+    from fundlens.functions.names import canonical_name, with_aliases
+    from fundlens.operators.matching import master_keys
+    from fundlens.session import materialize
 
-    t = Tables(spark, data_dir)
-    c = _consensus(spark, data_dir)
     prefix = _match_prefix(c.holdings.select("raw_name"), c.index)
-    cleaned = clean_and_alias(prefix, "raw_name", "name", t.alias_rules)
-    return cleaned, master_keys(t.listed_securities, t.alias_rules)
+    cleaned = with_aliases(
+        prefix.withColumn("canonical", canonical_name(F.col("raw_name"))), "canonical", "name", t.alias_rules)
+    # Written once, as names are matched and then joined to what they match.
+    return materialize(cleaned.drop("canonical"), "ingest-names"), master_keys(t.listed_securities, t.alias_rules)
 
 
 def matcher_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix-match symbol against exact-then-fuzzy symbol, per raw name."""
+    return _matcher_agreement(Tables(spark, data_dir), _consensus(spark, data_dir))
+
+
+def _matcher_agreement(t: Tables, c: Consensus) -> DataFrame:
     from fundlens.operators.matching import resolve_cascade as cascade
 
-    cleaned, keys = _cleaned_ingest_names(spark, data_dir)
+    cleaned, keys = _cleaned_ingest_names(t, c)
     resolved = cascade(cleaned.select("name").distinct(), keys)
     out = cleaned.join(resolved, "name", "left").select(
         "raw_name",
@@ -549,7 +555,7 @@ def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of raw names that spell the same security."""
     from fundlens.operators.clusters import name_variant_clusters as clusters
 
-    cleaned, _ = _cleaned_ingest_names(spark, data_dir)
+    cleaned, _ = _cleaned_ingest_names(Tables(spark, data_dir), _consensus(spark, data_dir))
     return clusters(
         cleaned.select("raw_name", "name_key", F.lower("name").alias("cleaned"), "symbol")
     )
