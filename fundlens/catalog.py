@@ -652,7 +652,7 @@ def unresolved_name_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names without a prefix match: their months, and their other match."""
     c = _consensus(spark, data_dir)
     return trends.unresolved_name_trend(
-        c.scored, c.matches.where(F.col("symbol").isNull()), matcher_agreement(spark, data_dir))
+        c.scored, c.matches.where(F.col("symbol").isNull()), _matcher_agreement(Tables(spark, data_dir), c))
 
 
 # ------------------------------------------------------- past and future ---

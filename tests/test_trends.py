@@ -78,3 +78,12 @@ def test_optional_cleaners(spark):
     names = [("EQUINOX BANK Ltd.", "EQUINOXBANK"), ("EQ - Elm Limited", "Elm"), ("Limited Oak", "LimitedOak")]
     table = spark.createDataFrame(names, "name string, want string")
     assert all(r[0] == r[1] for r in table.select("want", canonical_words(F.col("name"))).collect())
+
+
+def test_unresolved_names_read_the_lines_once(spark, small_dir, monkeypatch):
+    from fundlens.plans import consensus
+
+    reads, file_read = [], consensus.FileRead
+    monkeypatch.setattr(consensus, "FileRead", lambda *tables: reads.append(1) or file_read(*tables))
+    assert catalog.unresolved_name_trend(spark, small_dir).count() > 0
+    assert len(reads) == 1
